@@ -8,8 +8,9 @@ and returns its result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cadenza.plans import layers, refresh
+from cadenza.plans import layers, refresh, search, similarity, views
 from cadenza.sources.documents import RawCatalog
 from cadenza.sources.sinks import layer_path, write_and_reload
 from cadenza.workspace import run_folder
@@ -108,3 +109,150 @@ def feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 def catalog_join(spark: SparkSession, source_dir: str) -> DataFrame:
     g = gold_frames(_raw(spark, source_dir))
     return layers.catalog_join(g["tracks"], g["albums"], g["artists"], g["features"], g["genres"])
+
+
+# ---------------------------------------------------------------- views
+
+def _view_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    g = gold_frames(_raw(spark, source_dir))
+    return {"artist": g["artists"], "album": g["albums"], "track": g["tracks"], "genre": g["genres"], "track_feat": g["features"]}
+
+
+def _view_job(name: str):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return views.analytic_view(spark, name, _view_frames(spark, source_dir))
+
+    job.__name__ = name
+    job.__doc__ = f"The {name} view over gold plans built from the raw collections."
+    return job
+
+
+total_artists = _view_job("total_artists")
+artists_by_popularity = _view_job("artists_by_popularity")
+artists_by_followers = _view_job("artists_by_followers")
+artist_reach = _view_job("artist_reach")
+artist_albums = _view_job("artist_albums")
+artist_genres = _view_job("artist_genres")
+track_audio = _view_job("track_audio")
+artist_tracks = _view_job("artist_tracks")
+album_tracks = _view_job("album_tracks")
+
+
+def features_with_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return views.features_with_popularity(g["features"], g["tracks"])
+
+
+def publish_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh every table, then publish the 16 views over the stored tables."""
+    root = run_folder(spark, "publish_views")
+    refresh.full_refresh(spark, _raw(spark, source_dir), root)
+    return views.publish_views(spark, root)
+
+
+SQL_OVER_VIEWS_TEXT = """
+SELECT ag.ArtistGenre AS genre, count(*) AS artist_rows, sum(ag.ArtistFollowers) AS followers,
+       max(ag.ArtistPopularity) AS top_popularity
+FROM artist_genres ag GROUP BY ag.ArtistGenre
+"""
+
+
+def sql_over_views(spark: SparkSession, source_dir: str, text: str = SQL_OVER_VIEWS_TEXT) -> DataFrame:
+    """Publish the views, then run a user's SQL text against them."""
+    publish_views(spark, source_dir)
+    return views.run_sql(spark, text)
+
+
+# ---------------------------------------------------------------- search
+
+def _stored_search(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    folder = run_folder(spark, job)
+    return write_and_reload(spark, _search_plan(gold_frames(_raw(spark, source_dir))), layer_path(folder, "warehouse", "search_table"))
+
+
+def search_tracks(spark: SparkSession, source_dir: str, term: str = search.DEFAULT_TRACK_TERM, literal: bool = False) -> DataFrame:
+    return search.search_tracks(_stored_search(spark, source_dir, "search_tracks"), term, literal)
+
+
+def search_albums(spark: SparkSession, source_dir: str, term: str = search.DEFAULT_ALBUM_TERM, literal: bool = False) -> DataFrame:
+    return search.search_albums(gold_frames(_raw(spark, source_dir))["albums"], term, literal)
+
+
+def search_artists(spark: SparkSession, source_dir: str, term: str = search.DEFAULT_ARTIST_TERM, literal: bool = False) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return search.search_artists(g["artists"], g["genres"], term, literal)
+
+
+def filter_by_genre(spark: SparkSession, source_dir: str, genre: str = search.DEFAULT_GENRE) -> DataFrame:
+    return search.filter_by_genre(_search_plan(gold_frames(_raw(spark, source_dir))), genre)
+
+
+def batch_search_tracks(spark: SparkSession, source_dir: str, terms=search.DEFAULT_BATCH_TERMS) -> DataFrame:
+    return search.batch_search_tracks(spark, _stored_search(spark, source_dir, "batch_search_tracks"), terms)
+
+
+def resolve_track_name(spark: SparkSession, source_dir: str, names=None) -> DataFrame:
+    """Resolve names to track ids; by default every distinct name of the raw track documents."""
+    raw = _raw(spark, source_dir)
+    wanted = names if names is not None else raw.tracks.select("name").filter(F.col("name").isNotNull()).distinct()
+    return search.resolve_track_name(spark, _stored_search(spark, source_dir, "resolve_track_name"), wanted)
+
+
+# ---------------------------------------------------------------- similarity
+
+def _stored_vectors(spark: SparkSession, source_dir: str, job: str) -> tuple[DataFrame, DataFrame, str]:
+    folder = run_folder(spark, job)
+    stored = write_and_reload(spark, _search_plan(gold_frames(_raw(spark, source_dir))), layer_path(folder, "warehouse", "search_table"))
+    vectors = write_and_reload(
+        spark, similarity.feature_vectors(layers.feature_matrix(stored)), layer_path(folder, "warehouse", "feature_vectors")
+    )
+    return stored, vectors, folder
+
+
+def feature_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored_vectors(spark, source_dir, "feature_vectors")[1]
+
+
+def _stored_zvectors(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    _, vectors, folder = _stored_vectors(spark, source_dir, job)
+    return write_and_reload(spark, similarity.standardized_features(vectors), layer_path(folder, "warehouse", "standardized"))
+
+
+def standardized_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored_zvectors(spark, source_dir, "standardized_features")
+
+
+def cosine_knn(spark: SparkSession, source_dir: str, seeds=None, k: int = 5) -> DataFrame:
+    """Exact neighbours over unscaled vectors; by default every track with a vector is a seed."""
+    _, vectors, _ = _stored_vectors(spark, source_dir, "cosine_knn")
+    return similarity.cosine_knn(spark, vectors, vectors.select("track_id") if seeds is None else seeds, k)
+
+
+def standardized_knn(spark: SparkSession, source_dir: str, seeds=None, k: int = 5) -> DataFrame:
+    """Exact neighbours over standardised vectors; by default every track with a vector is a seed."""
+    z = _stored_zvectors(spark, source_dir, "standardized_knn")
+    return similarity.standardized_knn(spark, z, z.select("track_id") if seeds is None else seeds, k)
+
+
+def all_pairs_similar_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return similarity.all_pairs_similar_tracks(_stored_zvectors(spark, source_dir, "all_pairs_similar_tracks"))
+
+
+def approx_similar_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return similarity.approx_similar_tracks(_stored_zvectors(spark, source_dir, "approx_similar_tracks"))
+
+
+def recommend_tracks(spark: SparkSession, source_dir: str, name: str | None = None, n: int = 5) -> DataFrame:
+    """Tracks similar to ``name``; by default the name of the top hit of the default track search."""
+    stored, vectors, _ = _stored_vectors(spark, source_dir, "recommend_tracks")
+    if name is None:
+        top = search.search_tracks(stored, search.DEFAULT_TRACK_TERM).filter("rank = 1").select("track_name").first()
+        if top is None:
+            return similarity.recommend_tracks(spark, stored.limit(0), vectors, "", n)
+        name = top.track_name
+    return similarity.recommend_tracks(spark, stored, vectors, name, n)
+
+
+def search_and_recommend(spark: SparkSession, source_dir: str, term: str = search.DEFAULT_TRACK_TERM) -> DataFrame:
+    stored, vectors, _ = _stored_vectors(spark, source_dir, "search_and_recommend")
+    return similarity.search_and_recommend(stored, vectors, term)
