@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.plans import layers, refresh, search, similarity, views
+from cadenza.plans import analytics, graph, history, layers, profile, quality, refresh, search, similarity, views
+from cadenza.schemas import COLLECTIONS
 from cadenza.sources.documents import RawCatalog
 from cadenza.sources.sinks import layer_path, write_and_reload
 from cadenza.workspace import run_folder
@@ -256,3 +257,163 @@ def recommend_tracks(spark: SparkSession, source_dir: str, name: str | None = No
 def search_and_recommend(spark: SparkSession, source_dir: str, term: str = search.DEFAULT_TRACK_TERM) -> DataFrame:
     stored, vectors, _ = _stored_vectors(spark, source_dir, "search_and_recommend")
     return similarity.search_and_recommend(stored, vectors, term)
+
+
+# ---------------------------------------------------------------- profiles
+
+def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return profile.null_counts({c: raw.bronze(c) for c in COLLECTIONS})
+
+
+def duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.duplicate_rows(_raw(spark, source_dir).bronze("tracks"))
+
+
+def _profiled_tables(spark: SparkSession, source_dir: str, job: str) -> dict[str, DataFrame]:
+    root = run_folder(spark, job)
+    refresh.full_refresh(spark, _raw(spark, source_dir), root)
+    stored = refresh.GoldTables(spark, root)
+    return {
+        "gold_artists": stored.artists,
+        "gold_genres": stored.genres,
+        "gold_albums": stored.albums,
+        "gold_tracks": stored.tracks,
+        "gold_track_features": stored.features,
+        "search_table": stored.search,
+    }
+
+
+def table_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.table_overview(spark, _profiled_tables(spark, source_dir, "table_overview"))
+
+
+def profile_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.profile_tables(_profiled_tables(spark, source_dir, "profile_tables"))
+
+
+def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return profile.correlation_matrix(views.features_with_popularity(g["features"], g["tracks"]))
+
+
+# ---------------------------------------------------------------- analytics
+
+def artist_catalog_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return analytics.artist_catalog_summary(g["artists"], g["albums"], g["tracks"])
+
+
+def genre_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return analytics.genre_popularity(g["genres"], g["artists"])
+
+
+def release_year_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.release_year_trends(_search_plan(gold_frames(_raw(spark, source_dir))))
+
+
+def label_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.label_summary(gold_frames(_raw(spark, source_dir))["albums"])
+
+
+def top_tracks_per_artist(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return analytics.top_tracks_per_artist(gold_frames(_raw(spark, source_dir))["tracks"], k)
+
+
+def artist_rank_in_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return analytics.artist_rank_in_genre(g["genres"], g["artists"])
+
+
+def genre_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.genre_cooccurrence(gold_frames(_raw(spark, source_dir))["genres"])
+
+
+def explicit_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return analytics.explicit_share_by_year(g["tracks"], g["albums"])
+
+
+def _catalog(g: dict[str, DataFrame]) -> DataFrame:
+    return layers.catalog_join(g["tracks"], g["albums"], g["artists"], g["features"], g["genres"])
+
+
+def approx_genre_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_genre_reach(_catalog(gold_frames(_raw(spark, source_dir))))
+
+
+def approx_feature_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return analytics.approx_feature_quantiles(_catalog(g), g["features"])
+
+
+def album_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return analytics.album_completeness(g["albums"], g["tracks"])
+
+
+def isrc_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.isrc_collisions(_raw(spark, source_dir).tracks)
+
+
+def name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.name_collisions(gold_frames(_raw(spark, source_dir))["artists"])
+
+
+def features_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return analytics.features_coverage(g["artists"], g["tracks"], g["features"])
+
+
+def referential_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return analytics.referential_orphans(g["tracks"], g["albums"], g["artists"], g["features"])
+
+
+def credit_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return graph.credit_components(g["tracks"], g["albums"], run_folder(spark, "credit_components"))
+
+
+# ---------------------------------------------------------------- history and quality
+
+def latest_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.latest_artists(_raw(spark, source_dir).artists)
+
+
+def follower_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.follower_changes(_raw(spark, source_dir).artists)
+
+
+def artist_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the history table, then merge in the documents of the last crawl day."""
+    docs = _raw(spark, source_dir).artists
+    folder = run_folder(spark, "artist_history")
+    cutoff = docs.agg(F.max("crawled_at")).first()[0]
+    if cutoff is None:
+        return history.artist_history(docs)
+    cutoff_day = F.date_trunc("day", F.lit(cutoff))
+    earlier = write_and_reload(spark, docs.filter(F.col("crawled_at") < cutoff_day), layer_path(folder, "history", "docs"))
+    stored = write_and_reload(spark, history.artist_history(earlier), layer_path(folder, "history", "intervals"))
+    return history.merge_artist_history(stored, earlier, docs.filter(F.col("crawled_at") >= cutoff_day))
+
+
+def upsert_current_artists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the artist documents into the current-artist table one crawl month at a time, newest month first."""
+    docs = _raw(spark, source_dir).artists
+    folder = run_folder(spark, "upsert_current_artists")
+    month = F.date_trunc("month", "crawled_at")
+    months = [r[0] for r in docs.select(month.alias("m")).distinct().orderBy(F.col("m").desc()).collect()]
+    target = None
+    for i, m in enumerate(months):
+        merged = history.merge_current_artists(target, docs.filter(month == F.lit(m)))
+        target = write_and_reload(spark, merged, layer_path(folder, "current_artists", f"v{i}"))
+    if target is None:
+        return history.latest_artists(docs)
+    return target.select(*history.CURRENT_ARTIST_COLUMNS)
+
+
+def quarantine_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine rule-breaking raw documents into their own table and return it."""
+    return _store(spark, "quarantine_documents", "quarantine", quality.quarantine_documents(_raw(spark, source_dir)))
