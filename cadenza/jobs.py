@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.plans import analytics, graph, history, layers, profile, quality, refresh, search, similarity, views
-from cadenza.schemas import COLLECTIONS
-from cadenza.sources.documents import RawCatalog
-from cadenza.sources.sinks import layer_path, write_and_reload
+from cadenza.plans import analytics, graph, history, ingest, layers, profile, quality, refresh, search, similarity, views
+from cadenza.schemas import COLLECTIONS, RAW_TABLE_NAMES
+from cadenza.sources import html
+from cadenza.sources.documents import RawCatalog, read_table
+from cadenza.sources.sinks import append_parquet, layer_path, overwrite_parquet, write_and_reload
 from cadenza.workspace import run_folder
 
 
@@ -417,3 +418,136 @@ def upsert_current_artists(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine rule-breaking raw documents into their own table and return it."""
     return _store(spark, "quarantine_documents", "quarantine", quality.quarantine_documents(_raw(spark, source_dir)))
+
+
+# ---------------------------------------------------------------- ingest
+
+def _responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "api_responses")
+
+
+def _seeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "seed_names")
+
+
+def decode_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decode the landed responses; rejected ones are set aside in their own table."""
+    responses = _responses(spark, source_dir)
+    folder = run_folder(spark, "decode_payloads")
+    write_and_reload(spark, ingest.quarantine_responses(responses), layer_path(folder, "ingest", "quarantined_responses"))
+    return ingest.decode_payloads(responses)
+
+
+def quarantine_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _store(spark, "quarantine_responses", "quarantined_responses", ingest.quarantine_responses(_responses(spark, source_dir)))
+
+
+def resolve_artist(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.resolve_artist(_seeds(spark, source_dir), _responses(spark, source_dir)).select(
+        "pos", "name", "artist_id", "artist_name", "hits"
+    )
+
+
+def unresolved_seeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.unresolved_seeds(_seeds(spark, source_dir), _responses(spark, source_dir))
+
+
+def artist_album_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.artist_album_ids(_responses(spark, source_dir))
+
+
+def album_track_ids(spark: SparkSession, source_dir: str, limit: int = 30) -> DataFrame:
+    return ingest.album_track_ids(_responses(spark, source_dir), limit)
+
+
+def shape_albums(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.shape_albums(_responses(spark, source_dir))
+
+
+def shape_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.shape_tracks(_responses(spark, source_dir))
+
+
+def shape_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.shape_features(_responses(spark, source_dir))
+
+
+def chunk_ids(spark: SparkSession, source_dir: str, size: int = 20) -> DataFrame:
+    return ingest.chunk_ids(ingest.artist_album_ids(_responses(spark, source_dir)), size)
+
+
+def expand_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Walk every seed through the landed responses; unresolved seeds are written to their own table."""
+    seeds, responses = _seeds(spark, source_dir), _responses(spark, source_dir)
+    folder = run_folder(spark, "expand_catalog")
+    write_and_reload(spark, ingest.unresolved_seeds(seeds, responses), layer_path(folder, "ingest", "unresolved_seeds"))
+    return ingest.catalog_walk_rows(ingest.expand_catalog(seeds, responses))
+
+
+def _ingest_range(spark: SparkSession, seeds: DataFrame, responses: DataFrame, start: int, stop: int, raw_root: str) -> DataFrame:
+    """Append the documents of seeds ``start <= pos < stop`` under one path per range; return the report."""
+    batch_seeds = ingest.seed_range(seeds, start, stop)
+    walk = ingest.expand_catalog(batch_seeds, responses)
+    batch = f"{start}-{stop}"
+    for collection, docs in ingest.raw_documents(walk, batch).items():
+        overwrite_parquet(docs.drop("seed_pos"), layer_path(raw_root, RAW_TABLE_NAMES[collection], f"batch={batch}"))
+    return ingest.batch_report(spark, batch_seeds, walk)
+
+
+def backfill_range(spark: SparkSession, source_dir: str, start: int = 0, size: int | None = None) -> DataFrame:
+    """Ingest seeds in ``[start, min(start + size, n))`` (by default all of them); the cursor is untouched."""
+    seeds, responses = _seeds(spark, source_dir), _responses(spark, source_dir)
+    n = seeds.count()
+    size = n - start if size is None else size
+    if start < 0 or size < 0 or start > n:
+        raise ValueError(f"range start={start} size={size} is outside 0..{n}")
+    folder = run_folder(spark, "backfill_range")
+    return _ingest_range(spark, seeds, responses, start, min(start + size, n), layer_path(folder, "raw", ""))
+
+
+def resume_ingest(spark: SparkSession, source_dir: str, size: int = 5) -> DataFrame:
+    """Ingest the next ``size`` seeds after the stored cursor, then append the new cursor line."""
+    folder = run_folder(spark, "resume_ingest")
+    return ingest_next_batch(spark, _seeds(spark, source_dir), _responses(spark, source_dir), read_table(spark, source_dir, "ingest_cursor"), folder, size)
+
+
+def ingest_next_batch(spark: SparkSession, seeds: DataFrame, responses: DataFrame, given_log: DataFrame, folder: str, size: int = 5) -> DataFrame:
+    """One resumable ingest step under ``folder``: documents first, the cursor line last.
+
+    The cursor log is the given log plus the lines this folder has appended.
+    A batch writes to its own path, so replaying a batch whose cursor line was
+    never written rewrites the same documents.
+    """
+    log_path = layer_path(folder, "ingest", "cursor")
+    log = given_log.select("next_pos", "committed_at")
+    try:
+        log = log.unionByName(spark.read.parquet(log_path))
+    except Exception:
+        pass
+    cursor = ingest.current_cursor(log).first()["cursor"]
+    n = seeds.count()
+    if cursor >= n:
+        return ingest.batch_report(spark, seeds.limit(0), ingest.expand_catalog(seeds.limit(0), responses))
+    stop = min(cursor + size, n)
+    report = write_and_reload(
+        spark, _ingest_range(spark, seeds, responses, cursor, stop, layer_path(folder, "raw", "")), layer_path(folder, "ingest", f"report-{cursor}-{stop}")
+    )
+    line = spark.range(1).select(F.lit(stop).cast("bigint").alias("next_pos"), F.current_timestamp().alias("committed_at"))
+    append_parquet(line, log_path)
+    return report
+
+
+def ingest_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.ingest_progress(read_table(spark, source_dir, "ingest_cursor"), _seeds(spark, source_dir))
+
+
+def build_seed_list(spark: SparkSession, source_dir: str, column: str = "Artist", limit: int = 1000) -> DataFrame:
+    """Extract seed names from the stored chart pages; store them unless a list is already stored."""
+    folder = run_folder(spark, "build_seed_list")
+    return store_seed_list(spark, html.html_table_column(read_table(spark, source_dir, "chart_pages"), column, limit), layer_path(folder, "ingest", "seed_list"))
+
+
+def store_seed_list(spark: SparkSession, seeds: DataFrame, path: str) -> DataFrame:
+    """Write ``seeds`` to ``path`` only when nothing is stored there; return the stored list."""
+    seeds.write.mode("ignore").parquet(path)
+    return spark.read.parquet(path)
