@@ -15,6 +15,7 @@ from cadenza.schemas import COLLECTIONS, RAW_TABLE_NAMES
 from cadenza.sources import html
 from cadenza.sources.documents import RawCatalog, read_table
 from cadenza.sources.sinks import append_parquet, layer_path, overwrite_parquet, write_and_reload
+from cadenza.streaming import crawl
 from cadenza.workspace import run_folder
 
 
@@ -551,3 +552,26 @@ def store_seed_list(spark: SparkSession, seeds: DataFrame, path: str) -> DataFra
     """Write ``seeds`` to ``path`` only when nothing is stored there; return the stored list."""
     seeds.write.mode("ignore").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- streams
+
+def _landing(source_dir: str, collection: str) -> str:
+    """Glob of the landed files of a collection inside ``source_dir``."""
+    return f"{source_dir.rstrip('/')}/{RAW_TABLE_NAMES[collection]}*.parquet"
+
+
+def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = run_folder(spark, "stream_ingest")
+    landings = {c: _landing(source_dir, c) for c in COLLECTIONS}
+    return crawl.stream_to_bronze(spark, landings, folder, layer_path(folder, "checkpoints", ""))
+
+
+def stream_current_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = run_folder(spark, "stream_current_tracks")
+    return crawl.stream_current_tracks(spark, _landing(source_dir, "tracks"), folder, layer_path(folder, "checkpoints", "current_tracks"))
+
+
+def crawl_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    folder = run_folder(spark, "crawl_windows")
+    return crawl.stream_crawl_windows(spark, _landing(source_dir, "tracks"), folder, layer_path(folder, "checkpoints", "crawl_windows"))

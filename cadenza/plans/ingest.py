@@ -430,3 +430,15 @@ def batch_report(spark: SparkSession, batch_seeds: DataFrame, walk: dict[str, Da
     for df, name in ((walk["albums"], "album_docs"), (walk["tracks"], "track_docs"), (walk["features"], "feature_docs")):
         out = out.join(per_seed(df, name), "pos", "left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
     return out.select("pos", "name", "artist_id", "album_docs", "track_docs", "feature_docs")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+INGEST_PROGRESS_SQL = """
+WITH l AS (SELECT next_pos, committed_at, lag(next_pos) OVER (ORDER BY committed_at, next_pos) AS prev FROM ingest_cursor),
+c AS (SELECT next_pos AS cursor, committed_at FROM ingest_cursor ORDER BY committed_at DESC, next_pos DESC LIMIT 1)
+SELECT coalesce((SELECT cursor FROM c), 0) AS cursor, (SELECT count(*) FROM seed_names) AS seeds,
+       greatest((SELECT count(*) FROM seed_names) - coalesce((SELECT cursor FROM c), 0), 0) AS remaining,
+       (SELECT committed_at FROM c) AS last_committed_at, (SELECT count(*) FROM ingest_cursor) AS lines,
+       (SELECT count(*) FROM (SELECT DISTINCT next_pos, committed_at FROM l WHERE next_pos < prev)) AS replays"""
+
