@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.plans import analytics, graph, history, ingest, layers, profile, quality, refresh, search, similarity, views
+from cadenza.plans import analytics, graph, history, incremental, ingest, layers, profile, quality, refresh, search, similarity, views
 from cadenza.schemas import COLLECTIONS, RAW_TABLE_NAMES
 from cadenza.sources import html
 from cadenza.sources.documents import RawCatalog, read_table
@@ -575,3 +575,11 @@ def stream_current_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
 def crawl_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = run_folder(spark, "crawl_windows")
     return crawl.stream_crawl_windows(spark, _landing(source_dir, "tracks"), folder, layer_path(folder, "checkpoints", "crawl_windows"))
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run an incremental refresh over the landed collections, then a second run that finds nothing new."""
+    folder = run_folder(spark, "incremental_refresh")
+    landings = {c: _landing(source_dir, c) for c in COLLECTIONS}
+    incremental.incremental_refresh(spark, landings, folder)
+    return incremental.incremental_refresh(spark, landings, folder)
