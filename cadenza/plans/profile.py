@@ -103,30 +103,37 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
 
     NaN counts as missing. ``r`` is null when fewer than two complete rows
     exist or either column is constant over them; ``r(a, a)`` is 1 or null.
-    One aggregate computes every unordered pair; both orders are emitted.
+    Each row is unfolded into one ``(pair, x, y)`` entry per unordered pair and
+    a grouped aggregate of three regression sums runs per pair; Spark combines
+    it map-side, so only one partial row per pair and task is shuffled.
     """
-    clean = df.select(*[F.when(F.isnan(F.col(c).cast("double")), None).otherwise(F.col(c).cast("double")).alias(c) for c in columns])
-    exprs = []
-    pairs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            key = f"p{len(pairs)}"
-            pairs.append((a, b, key))
-            sxy = F.regr_sxy(F.col(b), F.col(a))
-            sxx = F.regr_sxx(F.col(b), F.col(a))
-            syy = F.regr_syy(F.col(b), F.col(a))
-            if a == b:
-                value = F.when(sxx > 0, F.lit(1.0))
-            else:
-                value = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            exprs.append(value.alias(key))
-    stats = clean.agg(*exprs)
-    entries = []
-    for a, b, key in pairs:
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(key).alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(key).alias("r")))
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.r")
+    clean = df.select(
+        *[F.when(F.isnan(F.col(c).cast("double")), None).otherwise(F.col(c).cast("double")).alias(c) for c in columns]
+    )
+    entries = [
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for i, a in enumerate(columns)
+        for b in columns[i:]
+    ]
+    sums = (
+        clean.select(F.explode(F.array(*entries)).alias("e"))
+        .select("e.*")
+        .groupBy("col_a", "col_b")
+        .agg(
+            F.regr_sxy("y", "x").alias("sxy"),
+            F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"),
+        )
+    )
+    r = (
+        F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("sxx") > 0, F.lit(1.0)))
+        .when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    )
+    upper = sums.select("col_a", "col_b", r.alias("r"))
+    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
+    )
+    return upper.unionByName(lower)
 
 
 def declared_columns(collection: str) -> list[str]:
