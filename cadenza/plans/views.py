@@ -49,11 +49,8 @@ _TRACK_AUDIO_TYPES = (
 )
 
 
-def _null_track_audio(prefix: str = "tt.", rename: dict[str, str] | None = None) -> str:
-    rename = rename or {}
-    return ", ".join(
-        f"CAST(NULL AS {t}) AS {rename.get(n, n)}" for n, t in zip(_TRACK_AUDIO_NAMES, _TRACK_AUDIO_TYPES)
-    )
+def _null_track_audio() -> str:
+    return ", ".join(f"CAST(NULL AS {t}) AS {n}" for n, t in zip(_TRACK_AUDIO_NAMES, _TRACK_AUDIO_TYPES))
 
 
 def _audio_cols(prefix: str, rename: dict[str, str] | None = None) -> str:
