@@ -11,6 +11,8 @@ and a lost executor only repeats the current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +40,18 @@ def credit_edges(tracks: DataFrame, albums: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, folder: str, max_rounds: int = 200) -> DataFrame:
-    """``(vertex, component)`` with the component named by its smallest vertex id."""
+def connected_components(edges: DataFrame, folder: str) -> DataFrame:
+    """``(vertex, component)`` with the component named by its smallest vertex id.
+
+    ``edges (src, dst)`` holds each link in both directions. Rounds go on until
+    no label changes, which takes about as many rounds as the longest chain's
+    length has binary digits.
+    """
     spark = edges.sparkSession
     edges = write_and_reload(spark, edges, layer_path(folder, "graph", "edges"))
     labels = edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed("src", "vertex")
     labels = write_and_reload(spark, labels, layer_path(folder, "graph", "labels-0"))
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         neighbour_min = (
             edges.join(labels.withColumnRenamed("vertex", "dst"), "dst")
             .groupBy("src")
@@ -64,7 +71,6 @@ def connected_components(edges: DataFrame, folder: str, max_rounds: int = 200) -
         labels = updated
         if changed == 0:
             return labels.select("vertex", F.col("label").alias("component"))
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 
 
 def credit_components(tracks: DataFrame, albums: DataFrame, folder: str) -> DataFrame:
