@@ -114,8 +114,9 @@ def _fit(tokens: np.ndarray, passage: np.ndarray, groups: tuple[np.ndarray, np.n
     def spread(at: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.repeat(at - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
 
+    lots = -(-len(toxic) // min(1000, max(16, len(toxic) // 100)))
     for _ in range(epochs):
-        for lot in np.array_split(rng.permutation(len(toxic)), max(1, len(toxic) // 1000)):
+        for lot in np.array_split(rng.permutation(len(toxic)), lots):
             n = token_n[lot]
             used, local = np.unique(tokens[spread(token_at[lot], n)], return_inverse=True)
             own = buckets[spread(group_at[used], n_groups[used])]
