@@ -15,6 +15,7 @@ text stay. A document scores as its worst passage.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -45,7 +46,7 @@ SLICE = 1 << 21
 def word_groups(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all character groups of the framed words, and the number of each one's word; in no set order."""
     codes = np.frombuffer(("<" + "><".join(words) + ">").encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
-    of = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)) + 2)
+    of = np.repeat(np.arange(len(words), dtype=np.int32), np.fromiter(map(len, words), np.int64, len(words)) + 2)
     buckets, owners = [], []
     hashed = np.zeros(len(codes), np.uint64)
     for size in range(1, GROUP_SIZES[-1] + 1):
@@ -53,7 +54,7 @@ def word_groups(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if size in GROUP_SIZES and len(hashed):
             inside = of[: len(hashed)] == of[size - 1 :]
             mixed = hashed[inside] * np.uint64(0x9E3779B97F4A7C15)
-            buckets.append((mixed >> np.uint64(40)).astype(np.int64) % BUCKETS)
+            buckets.append(((mixed >> np.uint64(40)).astype(np.int32) % BUCKETS).astype(np.int32))
             owners.append(of[: len(hashed)][inside])
     return np.concatenate(buckets), np.concatenate(owners)
 
@@ -142,43 +143,54 @@ def _fit(tokens: np.ndarray, passage: np.ndarray, groups: tuple[np.ndarray, np.n
     return vectors @ (weights[:, 1] - weights[:, 0]), float(bias[1] - bias[0])
 
 
-def fit_toxicity(
-    texts: list[list[list[str]]], toxic: np.ndarray, share_toxic: float | None = None, epochs: int = 4, seed: int = 7
-) -> ToxicityModel:
-    """A model from labelled documents, each a list of passages; a fifth of them only calibrates the score.
+@dataclass
+class LabelledPassages:
+    """Passages of labelled documents, as numbers of words, so that only different words are held as text."""
+
+    words: list[str]
+    tokens: np.ndarray
+    sizes: np.ndarray
+    document: np.ndarray
+    toxic: np.ndarray
+
+
+def fit_toxicity(given: LabelledPassages, share_toxic: float, epochs: int = 4, seed: int = 7) -> ToxicityModel:
+    """A model from labelled documents; a fifth of them only calibrates the score.
 
     ``share_toxic`` is the share of toxic documents where the model will be
-    used, if the sample has another.
+    used, since the sample may have another.
     """
-    if not len(toxic) or toxic.all() or not toxic.any():
-        share = (toxic.sum() + 1) / (len(toxic) + 2)
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
-    number: dict[str, int] = {}
-    kept = [(i, p) for i, own in enumerate(texts) for p in own if p and i % 5]
-    tokens = np.array([number.setdefault(w, len(number)) for _, p in kept for w in p], np.int64)
-    passage = np.repeat(np.arange(len(kept)), [len(p) for _, p in kept])
-    document = np.array([i for i, _ in kept], np.int64)
-    label = toxic[document]
-    groups = word_groups(list(number))
-    share, bias = _fit(tokens, passage, groups, label, epochs, seed)
-    by_word = np.bincount(groups[1], share[groups[0]]) / np.bincount(groups[1])
-    z = np.bincount(passage, by_word[tokens], len(kept)) / PASSAGE_WORDS
-    worst = np.full(len(toxic), -np.inf)
-    np.maximum.at(worst, document, z)
-    # Passages of toxic documents that look like clean text are left out of the second run, but never a document's worst.
-    clear = ~label | (z > np.quantile(z[~label], 0.995)) | (z >= worst[document]) & (z > np.quantile(z[~label], 0.9))
-    if label[clear].any():
-        renumber = np.cumsum(clear) - 1
-        keep = clear[passage]
-        share, bias = _fit(tokens[keep], renumber[passage[keep]], groups, label[clear], epochs, seed + 1)
-    model = ToxicityModel(share.astype(np.float32), bias, 1.0, 0.0)
-    held = [i for i in range(len(texts)) if i % 5 == 0] or list(range(len(texts)))
-    x = np.array([model.arguments([" ".join(p) for p in texts[i]] or [""]).max() for i in held])
-    x = np.maximum(x, -1e3)
-    model.slope, model.offset = _calibrated(x, toxic[held])
-    if share_toxic is not None:
-        model.offset += float(np.log(share_toxic / (1 - share_toxic)) - np.log(toxic.sum() / (~toxic).sum()))
-    return model
+    toxic, document, sizes = given.toxic, given.document, given.sizes
+    learned, held = np.arange(len(toxic)) % 5 != 0, np.arange(len(toxic)) % 5 == 0
+    prior = float(np.log(share_toxic / (1 - share_toxic)))
+    if any(toxic[part].all() or not toxic[part].any() for part in (learned, held)):
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, 0.0, prior)
+    groups = word_groups(given.words)
+    passage = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+
+    def fit(chosen: np.ndarray, seed: int) -> tuple[np.ndarray, float, np.ndarray]:
+        """The model of some passages, and what it makes of all of them."""
+        number = (np.cumsum(chosen) - 1).astype(np.int32)
+        own = chosen[passage]
+        share, bias = _fit(given.tokens[own], number[passage[own]], groups, toxic[document[chosen]], epochs, seed)
+        by_word = np.bincount(groups[1], share[groups[0]]) / np.bincount(groups[1])
+        return share, bias, np.bincount(passage, by_word[given.tokens], len(sizes)) / PASSAGE_WORDS + bias
+
+    def worst_of(arguments: np.ndarray) -> np.ndarray:
+        worst = np.full(len(toxic), -np.inf)
+        np.maximum.at(worst, document, arguments)
+        return worst
+
+    chosen, label = learned[document], toxic[document]
+    share, bias, z = fit(chosen, seed)
+    # Passages of toxic documents that look like clean text are left out of the second run.
+    clean = z[chosen & ~label]
+    doubtful = label & (z <= np.quantile(clean, 0.995)) & ((z < worst_of(z)[document]) | (z <= np.quantile(clean, 0.9)))
+    if (chosen & label & ~doubtful).any():
+        share, bias, z = fit(chosen & ~doubtful, seed + 1)
+    slope, offset = _calibrated(np.maximum(worst_of(z)[held], -1e3), toxic[held])
+    offset += prior - float(np.log(toxic.sum() / (~toxic).sum()))
+    return ToxicityModel(share.astype(np.float32), bias, slope, offset)
 
 
 def _calibrated(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -237,15 +249,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         texts.mapInArrow(cut, "doc_id bigint, toxic boolean, place int, words string")
         .orderBy(F.xxhash64("doc_id", "place"), "doc_id", "place")
         .limit(SAMPLE_PASSAGES)
-        .toPandas()
+        .toArrow()
+        .sort_by([("doc_id", "ascending"), ("place", "ascending")])
     )
-    documents, toxic = [], []
-    for _, own in rows.sort_values(["doc_id", "place"]).groupby("doc_id"):
-        documents.append([w.split(" ") for w in own["words"]])
-        toxic.append(bool(own["toxic"].iloc[0]))
+    number: dict[str, int] = {}
+    tokens, sizes = array("i"), array("i")
+    for batch in rows.select(["words"]).to_batches(max_chunksize=5_000):
+        for words in batch.column(0).to_pylist():
+            own = [number.setdefault(w, len(number)) for w in words.split(" ")]
+            tokens.extend(own)
+            sizes.append(len(own))
+    _, first, document = np.unique(rows["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+    toxic = rows["toxic"].to_numpy()[first].astype(bool)
+    given = LabelledPassages(list(number), np.array(tokens, np.int32), np.array(sizes, np.int32), document.astype(np.int32), toxic)
+    del rows, number, tokens
     of_class = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = (of_class.get(True, 0) + 1) / (sum(of_class.values()) + 2)
-    return fit_toxicity(documents, np.array(toxic, bool), share)
+    return fit_toxicity(given, share)
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
