@@ -31,17 +31,26 @@ def release_year(column: str | Column) -> Column:
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 
+#: Characters whose lower case depends on their place or is longer than they are.
+_SINGLE_LOWER = str.maketrans("İΣ", "iσ")
+
+
 def normalize_term(term: str) -> str:
     """Lower-case a search term and strip its outer white space, tabs included."""
     if term is None:
         raise ValueError("a search term is required")
-    return term.strip().lower()
+    return term.strip().translate(_SINGLE_LOWER).lower()
+
+
+def lower_text(column: Column) -> Column:
+    """Lower case in which every character stands for itself, wherever it stands in its word."""
+    return F.lower(F.translate(column, "İΣ", "iσ"))
 
 
 def normalize_text(column: str | Column) -> Column:
     """Column form of :func:`normalize_term`."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.lower(F.regexp_replace(col, _OUTER_SPACE, ""))
+    return lower_text(F.regexp_replace(col, _OUTER_SPACE, ""))
 
 
 def contains_pattern(term: str, literal: bool = False) -> str:
@@ -60,7 +69,7 @@ def contains_pattern(term: str, literal: bool = False) -> str:
 def name_contains(column: str, term: str, literal: bool = False) -> Column:
     """Rows whose lower-cased ``column`` contains the normalised ``term``; null never matches."""
     pattern = contains_pattern(normalize_term(term), literal)
-    return F.lower(F.col(column)).like(pattern)
+    return lower_text(F.col(column)).like(pattern)
 
 
 def left_to_right_dot(a: Sequence[Column], b: Sequence[Column]) -> Column:

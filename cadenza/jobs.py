@@ -14,7 +14,7 @@ from cadenza.plans import analytics, graph, history, incremental, ingest, layers
 from cadenza.schemas import COLLECTIONS, RAW_TABLE_NAMES
 from cadenza.sources import html
 from cadenza.sources.documents import RawCatalog, read_table
-from cadenza.sources.sinks import append_parquet, layer_path, overwrite_parquet, write_and_reload
+from cadenza.sources.sinks import append_parquet, layer_path, overwrite_parquet, read_if_stored, write_and_reload
 from cadenza.streaming import crawl
 from cadenza.workspace import run_folder
 
@@ -131,7 +131,12 @@ def _view_job(name: str):
 
 
 total_artists = _view_job("total_artists")
-artists_by_popularity = _view_job("artists_by_popularity")
+def artists_by_popularity(spark: SparkSession, source_dir: str, descending: bool = False) -> DataFrame:
+    """Artist names with their popularity, least popular first, or most popular first with ``descending``."""
+    listed = views.analytic_view(spark, "artists_by_popularity", _view_frames(spark, source_dir))
+    return listed.orderBy(F.desc("artist_popularity")) if descending else listed
+
+
 artists_by_followers = _view_job("artists_by_followers")
 artist_reach = _view_job("artist_reach")
 artist_albums = _view_job("artist_albums")
@@ -191,7 +196,7 @@ def filter_by_genre(spark: SparkSession, source_dir: str, genre: str = search.DE
 
 
 def batch_search_tracks(spark: SparkSession, source_dir: str, terms=search.DEFAULT_BATCH_TERMS) -> DataFrame:
-    return search.batch_search_tracks(spark, _stored_search(spark, source_dir, "batch_search_tracks"), terms)
+    return search.batch_search_tracks(_stored_search(spark, source_dir, "batch_search_tracks"), terms)
 
 
 def resolve_track_name(spark: SparkSession, source_dir: str, names=None) -> DataFrame:
@@ -417,8 +422,12 @@ def upsert_current_artists(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantine rule-breaking raw documents into their own table and return it."""
-    return _store(spark, "quarantine_documents", "quarantine", quality.quarantine_documents(_raw(spark, source_dir)))
+    """Quarantine rule-breaking raw documents into their own table and return it; the others are stored unchanged beside it."""
+    raw, folder = _raw(spark, source_dir), run_folder(spark, "quarantine_documents")
+    for collection in COLLECTIONS:
+        passed, _ = quality.split_by_rules(raw.get(collection), collection)
+        overwrite_parquet(passed, layer_path(folder, "passed", RAW_TABLE_NAMES[collection]))
+    return write_and_reload(spark, quality.quarantine_documents(raw), layer_path(folder, "tables", "quarantine"))
 
 
 # ---------------------------------------------------------------- ingest
@@ -495,20 +504,20 @@ def _ingest_range(spark: SparkSession, seeds: DataFrame, responses: DataFrame, s
     return ingest.batch_report(spark, batch_seeds, walk)
 
 
-def backfill_range(spark: SparkSession, source_dir: str, start: int = 0, size: int | None = None) -> DataFrame:
+def backfill_range(spark: SparkSession, source_dir: str, start: int = 0, size: int | None = None, root: str | None = None) -> DataFrame:
     """Ingest seeds in ``[start, min(start + size, n))`` (by default all of them); the cursor is untouched."""
     seeds, responses = _seeds(spark, source_dir), _responses(spark, source_dir)
     n = seeds.count()
     size = n - start if size is None else size
     if start < 0 or size < 0 or start > n:
         raise ValueError(f"range start={start} size={size} is outside 0..{n}")
-    folder = run_folder(spark, "backfill_range")
+    folder = root or run_folder(spark, "backfill_range")
     return _ingest_range(spark, seeds, responses, start, min(start + size, n), layer_path(folder, "raw", ""))
 
 
-def resume_ingest(spark: SparkSession, source_dir: str, size: int = 5) -> DataFrame:
+def resume_ingest(spark: SparkSession, source_dir: str, size: int = 5, root: str | None = None) -> DataFrame:
     """Ingest the next ``size`` seeds after the stored cursor, then append the new cursor line."""
-    folder = run_folder(spark, "resume_ingest")
+    folder = root or run_folder(spark, "resume_ingest")
     return ingest_next_batch(spark, _seeds(spark, source_dir), _responses(spark, source_dir), read_table(spark, source_dir, "ingest_cursor"), folder, size)
 
 
@@ -521,10 +530,9 @@ def ingest_next_batch(spark: SparkSession, seeds: DataFrame, responses: DataFram
     """
     log_path = layer_path(folder, "ingest", "cursor")
     log = given_log.select("next_pos", "committed_at")
-    try:
-        log = log.unionByName(spark.read.parquet(log_path))
-    except Exception:
-        pass
+    appended = read_if_stored(spark, log_path)
+    if appended is not None:
+        log = log.unionByName(appended)
     cursor = ingest.current_cursor(log).first()["cursor"]
     n = seeds.count()
     if cursor >= n:
@@ -542,9 +550,9 @@ def ingest_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.ingest_progress(read_table(spark, source_dir, "ingest_cursor"), _seeds(spark, source_dir))
 
 
-def build_seed_list(spark: SparkSession, source_dir: str, column: str = "Artist", limit: int = 1000) -> DataFrame:
+def build_seed_list(spark: SparkSession, source_dir: str, column: str = "Artist", limit: int = 1000, root: str | None = None) -> DataFrame:
     """Extract seed names from the stored chart pages; store them unless a list is already stored."""
-    folder = run_folder(spark, "build_seed_list")
+    folder = root or run_folder(spark, "build_seed_list")
     return store_seed_list(spark, html.html_table_column(read_table(spark, source_dir, "chart_pages"), column, limit), layer_path(folder, "ingest", "seed_list"))
 
 
@@ -561,25 +569,25 @@ def _landing(source_dir: str, collection: str) -> str:
     return f"{source_dir.rstrip('/')}/{RAW_TABLE_NAMES[collection]}*.parquet"
 
 
-def stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_ingest")
+def stream_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    folder = root or run_folder(spark, "stream_ingest")
     landings = {c: _landing(source_dir, c) for c in COLLECTIONS}
     return crawl.stream_to_bronze(spark, landings, folder, layer_path(folder, "checkpoints", ""))
 
 
-def stream_current_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = run_folder(spark, "stream_current_tracks")
+def stream_current_tracks(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    folder = root or run_folder(spark, "stream_current_tracks")
     return crawl.stream_current_tracks(spark, _landing(source_dir, "tracks"), folder, layer_path(folder, "checkpoints", "current_tracks"))
 
 
-def crawl_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    folder = run_folder(spark, "crawl_windows")
+def crawl_windows(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    folder = root or run_folder(spark, "crawl_windows")
     return crawl.stream_crawl_windows(spark, _landing(source_dir, "tracks"), folder, layer_path(folder, "checkpoints", "crawl_windows"))
 
 
-def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Run an incremental refresh over the landed collections, then a second run that finds nothing new."""
-    folder = run_folder(spark, "incremental_refresh")
+    folder = root or run_folder(spark, "incremental_refresh")
     landings = {c: _landing(source_dir, c) for c in COLLECTIONS}
     incremental.incremental_refresh(spark, landings, folder)
     return incremental.incremental_refresh(spark, landings, folder)

@@ -36,34 +36,3 @@ def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns in place, keeping their positions."""
     return df.withColumnsRenamed(dict(mapping))
-
-
-def cleanse(
-    df: DataFrame,
-    drop_duplicate: bool = False,
-    subset: Sequence[str] | None = None,
-    order_by: Sequence[Column] | None = None,
-    drop_columns_: Sequence[str] | None = None,
-    drop_null: bool = False,
-) -> DataFrame:
-    """Deduplicate, then drop empty rows, then drop columns; each step off by default.
-
-    Deduplication compares whole rows unless ``subset`` names key columns, in
-    which case ``order_by`` decides which row of a key survives.
-    """
-    if not isinstance(drop_duplicate, bool) or not isinstance(drop_null, bool):
-        raise TypeError("drop_duplicate and drop_null must be bools")
-    if subset is not None and (isinstance(subset, str) or not isinstance(subset, Sequence)):
-        raise TypeError("subset must be a sequence of column names")
-    if drop_columns_ is not None and (isinstance(drop_columns_, str) or not isinstance(drop_columns_, Sequence)):
-        raise TypeError("drop_columns must be a sequence of column names")
-    if drop_duplicate:
-        if subset:
-            df = distinct_by_key(df, subset, order_by or [F.col(c) for c in df.columns])
-        else:
-            df = distinct_rows(df)
-    if drop_null:
-        df = drop_empty_rows(df)
-    if drop_columns_:
-        df = drop_columns(df, drop_columns_)
-    return df

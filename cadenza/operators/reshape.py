@@ -1,7 +1,6 @@
 """Generic reshaping operators: flatten nested fields, explode lists, split tables.
 
-They work on any DataFrame and compose into :func:`normalize`, which the silver
-layer applies to nested documents.
+They work on any DataFrame; the silver layer applies them to nested documents.
 """
 
 from __future__ import annotations
@@ -50,37 +49,3 @@ def split_table(df: DataFrame, column: str, key: str) -> tuple[DataFrame, DataFr
     Neither side is deduplicated.
     """
     return df.drop(column), df.select(key, column)
-
-
-def normalize(
-    df: DataFrame,
-    nested_columns: Mapping[str, Column] | None = None,
-    list_columns: Sequence[str] | None = None,
-    drop_lists: bool = True,
-    split_column: str | None = None,
-    split_key: str | None = None,
-    keep_empty: bool = False,
-) -> DataFrame | tuple[DataFrame, DataFrame]:
-    """Flatten, then explode, then split; each step optional.
-
-    Exploded elements replace their list column under the list's name when
-    ``drop_lists`` is set. With a split, returns ``(parent, child)``.
-    """
-    if nested_columns is not None and not isinstance(nested_columns, Mapping):
-        raise TypeError("nested_columns must map names to Column expressions")
-    if list_columns is not None and (isinstance(list_columns, str) or not isinstance(list_columns, Sequence)):
-        raise TypeError("list_columns must be a sequence of column names")
-    if not isinstance(drop_lists, bool):
-        raise TypeError("drop_lists must be a bool")
-    if (split_column is None) != (split_key is None):
-        raise ValueError("a split needs both split_column and split_key")
-    if nested_columns:
-        df = flatten_nested(df, nested_columns)
-    if list_columns:
-        df = explode_lists(df, list_columns, drop=False, keep_empty=keep_empty)
-        if drop_lists:
-            df = df.drop(*list_columns)
-            df = df.withColumnsRenamed({f"{c}_item": c for c in list_columns})
-    if split_column is not None:
-        return split_table(df, split_column, split_key)
-    return df

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from cadenza.plans import layers
 from cadenza.plans.refresh import REFRESH_TABLES
 from cadenza.schemas import COLLECTIONS, DOCUMENT_SCHEMAS
-from cadenza.sources.sinks import append_parquet, layer_path, overwrite_parquet
+from cadenza.sources.sinks import append_parquet, layer_path, overwrite_parquet, read_if_stored
 from cadenza.streaming.crawl import read_collection_stream
 
 GOLD_BUILDERS = {
@@ -43,11 +43,7 @@ GOLD_BUILDERS = {
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return read_if_stored(spark, path) is not None
 
 
 def _merged_runs(spark: SparkSession, root: str) -> list[str]:

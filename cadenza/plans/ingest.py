@@ -64,14 +64,24 @@ def _expected_list() -> Column:
     return out
 
 
+def _is_json(body: Column) -> Column:
+    """Whether ``body`` is one JSON value and nothing else; repeated keys are allowed.
+
+    The parsing functions ignore what follows a value. As the only element of
+    a list and of an object, text after the value breaks at least one of them.
+    """
+    in_list = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}")))) == 1
+    return F.coalesce(in_list & in_object, F.lit(False))
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each response with ``reason`` (null when usable), ``entries`` and ``null_entries``."""
-    parsed = F.try_parse_json(F.col("body"))
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
+    valid, is_object = _is_json(F.col("body")), F.col("body").rlike(r"^\s*\{")
     listed = F.from_json(_expected_list(), "array<string>")
     reason = (
         F.when(F.col("status") != 200, F.lit("status"))
-        .when(F.col("body").isNull() | parsed.isNull(), F.lit("unparsable"))
+        .when(F.col("body").isNull() | ~valid, F.lit("unparsable"))
         .when(~is_object | listed.isNull(), F.lit("shape"))
     )
     return responses.withColumns(

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.columns import first_element, release_year, struct_field
 from cadenza.operators.aggregate import joined_sorted
-from cadenza.operators.clean import cleanse, rename_columns
-from cadenza.operators.reshape import flatten_nested, normalize
+from cadenza.operators.clean import distinct_rows, drop_empty_rows
+from cadenza.operators.reshape import explode_lists, flatten_nested, split_table
 from cadenza.schemas import MATRIX_COLUMNS
 
 # ---------------------------------------------------------------- silver
@@ -30,20 +30,21 @@ def silver_artists_and_genres(bronze_artists: DataFrame, keep_empty: bool = Fals
     The parent has one row per genre entry (an artist without genres has none
     unless ``keep_empty``); the child is ``(id, genre)``. Neither is deduplicated.
     """
-    parent, child = normalize(
-        bronze_artists,
-        nested_columns={
-            "external_urls": struct_field("external_urls", "web"),
-            "followers": struct_field("followers", "total"),
-            "image_url": first_element("images", "url"),
-        },
-        list_columns=["genres"],
-        drop_lists=True,
-        split_column="genres",
-        split_key="id",
-        keep_empty=keep_empty,
+    flat = bronze_artists.select(
+        struct_field("external_urls", "web").alias("external_urls"),
+        struct_field("followers", "total").alias("followers"),
+        "href",
+        "id",
+        "images",
+        "name",
+        "popularity",
+        "type",
+        "uri",
+        first_element("images", "url").alias("image_url"),
+        "genres",
     )
-    return parent, child.withColumnRenamed("genres", "genre")
+    parent, child = split_table(explode_lists(flat, ["genres"], drop=True, keep_empty=keep_empty), "genres_item", "id")
+    return parent, child.select("id", F.col("genres_item").alias("genre"))
 
 
 def silver_artists(bronze_artists: DataFrame) -> DataFrame:
@@ -72,63 +73,49 @@ def silver_track_features(bronze_features: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- gold
 
-GOLD_ARTIST_NAMES = {
-    "external_urls": "artist_external_urls",
-    "id": "artist_id",
-    "name": "artist_name",
-    "popularity": "artist_popularity",
-    "image_url": "artist_image",
-}
-GOLD_ALBUM_NAMES = {
-    "external_urls": "album_url",
-    "id": "album_id",
-    "name": "album_name",
-    "popularity": "album_popularity",
-    "image_url": "album_image",
-}
-GOLD_TRACK_NAMES = {
-    "external_urls": "track_url",
-    "id": "track_id",
-    "name": "track_name",
-    "popularity": "track_popularity",
-    "preview_url": "track_preview",
-}
+#: Published columns of each gold table, in order; ``a AS b`` gives silver column a its gold name.
+ARTIST_COLUMNS = (
+    "external_urls AS artist_external_urls", "followers", "id AS artist_id", "name AS artist_name",
+    "popularity AS artist_popularity", "image_url AS artist_image",
+)
+GENRE_COLUMNS = ("id AS artist_id", "genre")
+ALBUM_COLUMNS = (
+    "album_type", "external_urls AS album_url", "id AS album_id", "label", "name AS album_name", "popularity AS album_popularity",
+    "release_date", "release_date_precision", "total_tracks", "artist_id", "image_url AS album_image",
+)
+TRACK_COLUMNS = (
+    "disc_number", "explicit", "external_urls AS track_url", "id AS track_id", "name AS track_name",
+    "popularity AS track_popularity", "preview_url AS track_preview", "track_number", "artist_id", "album_id",
+)
+FEATURE_COLUMNS = (
+    "danceability", "energy", "key", "loudness", "mode", "speechiness", "acousticness", "instrumentalness", "liveness", "valence",
+    "tempo", "id AS track_id", "duration_ms", "time_signature",
+)
+
+
+def published(silver: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Distinct, non-empty silver rows as a gold table; rows that differ only in an unpublished column stay apart."""
+    return drop_empty_rows(distinct_rows(silver)).selectExpr(*columns)
 
 
 def gold_artists(silver: DataFrame) -> DataFrame:
-    df = cleanse(silver, drop_duplicate=True, drop_null=True, drop_columns_=["href", "images", "type", "uri"])
-    return rename_columns(df, GOLD_ARTIST_NAMES)
+    return published(silver, ARTIST_COLUMNS)
 
 
 def gold_genres(silver: DataFrame) -> DataFrame:
-    return rename_columns(cleanse(silver, drop_duplicate=True, drop_null=True), {"id": "artist_id"})
+    return published(silver, GENRE_COLUMNS)
 
 
 def gold_albums(silver: DataFrame) -> DataFrame:
-    df = cleanse(
-        silver,
-        drop_duplicate=True,
-        drop_null=True,
-        drop_columns_=["copyrights", "external_ids", "genres", "href", "images", "type", "uri"],
-    )
-    return rename_columns(df, GOLD_ALBUM_NAMES)
+    return published(silver, ALBUM_COLUMNS)
 
 
 def gold_tracks(silver: DataFrame) -> DataFrame:
-    df = cleanse(
-        silver,
-        drop_duplicate=True,
-        drop_null=True,
-        drop_columns_=["duration_ms", "external_ids", "href", "is_local", "type", "uri"],
-    )
-    return rename_columns(df, GOLD_TRACK_NAMES)
+    return published(silver, TRACK_COLUMNS)
 
 
 def gold_track_features(silver: DataFrame) -> DataFrame:
-    df = cleanse(
-        silver, drop_duplicate=True, drop_null=True, drop_columns_=["type", "uri", "track_href", "analysis_url"]
-    )
-    return rename_columns(df, {"id": "track_id"})
+    return published(silver, FEATURE_COLUMNS)
 
 
 # ---------------------------------------------------------------- search table

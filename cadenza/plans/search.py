@@ -106,21 +106,15 @@ def filter_by_genre(search: DataFrame, genre: str) -> DataFrame:
     )
 
 
-def batch_search_tracks(spark: SparkSession, search: DataFrame, terms: Sequence[tuple[int, str]], k: int = 10) -> DataFrame:
+def batch_search_tracks(search: DataFrame, terms: Sequence[tuple[int, str]], k: int = 10) -> DataFrame:
     """Answer many track-name searches in one pass over the search table.
 
-    The terms become a small table of LIKE patterns; the scan tests each row
-    against every pattern (Spark broadcasts the pattern table, whose size is
-    the caller's term list), and a per-term group limit keeps only ``k``
+    Each term is one literal LIKE pattern, compiled once; a row goes on once
+    for each term it matches, and a per-term group limit keeps only ``k``
     candidates per term and partition before the final ranking.
     """
-    patterns = spark.createDataFrame(
-        [(int(i), contains_pattern(normalize_term(t))) for i, t in terms], "term_id bigint, pattern string"
-    )
-    rows = search.select("track_id", "track_name", "track_popularity", "artist_name", "genres", *[
-        c for c in TRACK_RESULT_COLUMNS if c not in ("track_id", "track_name", "track_popularity", "artist_name", "genres")
-    ])
-    hits = rows.join(F.broadcast(patterns), F.like(F.lower(rows.track_name), patterns.pattern))
+    matched = [F.when(name_contains("track_name", t), F.lit(int(i)).cast("bigint")) for i, t in terms]
+    hits = search.select("*", F.explode(F.array_compact(F.array(*matched))).alias("term_id"))
     w = Window.partitionBy("term_id").orderBy(*track_order())
     return (
         hits.withColumn("rank", F.row_number().over(w).cast("int"))

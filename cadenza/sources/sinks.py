@@ -7,6 +7,7 @@ lineage between layers and lets every count come from Parquet footers.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,6 +25,16 @@ def append_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if no file is stored there; every other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with ``df`` and return the stored table."""
     overwrite_parquet(df, path)
