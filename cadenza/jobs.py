@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.plans import analytics, graph, history, incremental, ingest, layers, profile, quality, refresh, search, similarity, views
+from cadenza.plans import analytics, graph, history, incremental, ingest, layers, profile, quality, refresh, search, similarity, upkeep, views
 from cadenza.schemas import COLLECTIONS, RAW_TABLE_NAMES
 from cadenza.sources import html
 from cadenza.sources.documents import RawCatalog, read_table
@@ -562,6 +562,23 @@ def store_seed_list(spark: SparkSession, seeds: DataFrame, path: str) -> DataFra
     return spark.read.parquet(path)
 
 
+# ---------------------------------------------------------------- upkeep
+
+
+def genre_trends_by_crawl_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return upkeep.genre_trends_by_crawl_month(raw.get("tracks"), gold_frames(raw)["genres"])
+
+
+def stale_documents(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    return upkeep.stale_documents(_raw(spark, source_dir), days)
+
+
+def unsearchable_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return upkeep.unsearchable_tracks(gold_frames(raw), raw.get("artists"))
+
+
 # ---------------------------------------------------------------- streams
 
 def _landing(source_dir: str, collection: str) -> str:
