@@ -29,7 +29,7 @@ from cadenza.llm.tables import BROADCAST_ROWS, small_side, stored
 
 
 def _word_count(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
 def _first_words(line: Column, n: Column) -> Column:
@@ -54,13 +54,13 @@ def _line_key(line: str) -> list[Column]:
 
 def _halves(line: Column, n_words: Column) -> Column:
     """Hashes of the first and last half, for this length and the one below, which a line with one word less has."""
-    sizes = (F.floor(n_words / 2), F.floor((n_words - 1) / 2))
-    hashes = [
-        F.xxhash64(F.lit(side), size, part(line, size))
-        for size in sizes
-        for side, part in ((0, _first_words), (1, _last_words))
-    ]
-    return F.array_distinct(F.array(*hashes))
+    half = F.floor(n_words / 2)
+
+    def hashes(size: Column) -> list[Column]:
+        return [F.xxhash64(F.lit(side), size, part(line, size)) for side, part in ((0, _first_words), (1, _last_words))]
+
+    # Half of an odd number of words and half of one word less are the same.
+    return F.when(n_words % 2 == 1, F.array(*hashes(half))).otherwise(F.array(*hashes(half), *hashes(half - 1)))
 
 
 def _neighbourhood(lines: DataFrame) -> DataFrame:
