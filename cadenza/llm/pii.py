@@ -48,7 +48,7 @@ _DIGIT_WORDS = {
     "cinq": "5", "sept": "7", "huit": "8", "neuf": "9",
     "cero": "0", "uno": "1", "dos": "2", "tres": "3", "cuatro": "4",
     "cinco": "5", "seis": "6", "siete": "7", "ocho": "8", "nueve": "9",
-}
+}
 _WORD = "(?:" + "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True)) + "|[0-9])"
 #: A row of digits, spelled or not, with an optional plus sign.
 _SPELLED = re.compile(rf"(?i)(?<!\w)(?:(?:plus|\+)[\s,.-]*)?{_WORD}(?:[\s,.-]+{_WORD}){{6,}}(?!\w)")

@@ -51,7 +51,7 @@ _MARK_WORDS = re.compile(r"[a-z]+")
 _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
-}
+}
 _SCOPES = frozenset("ul ol dl table body html article main section div".split())
 
 
