@@ -11,16 +11,18 @@ the characters of the source.
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.shipping import ship_by_value
-from cadenza.llm.spans import SPANS, Span, as_arrow
+from cadenza.llm.spans import SPANS, Reach, Span, as_arrow
 from cadenza.llm.tables import text_or_empty
 
 ship_by_value(__name__)
@@ -28,8 +30,10 @@ ship_by_value(__name__)
 #: In the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone")
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# These patterns never try a run of characters again from its middle, so very long runs take linear time.
+_MAILBOX = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -55,17 +59,18 @@ _SPELLED = re.compile(rf"(?i)(?<!\w)(?:(?:plus|\+)[\s,.-]*)?{_WORD}(?:[\s,.-]+{_
 _SPOKEN = {*_DIGIT_WORDS, *"0123456789"}
 _SPELLED_PART = re.compile(r"(?i)plus|\+|[^\W\d_]+|[0-9]")
 
-_AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+)"
-_DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
-_LABEL = r"[A-Za-z0-9-]+"
-#: An address in which the at sign, a dot or both are disguised; a bare " at " needs a disguised dot after it.
+_AT = r"(?:\s*+[\[({<]\s*+(?:at|@)\s*+[\])}>]\s*+|\s++at\s++)"
+_DOT = r"(?:\s*+[\[({<]\s*+(?:dot|\.)\s*+[\])}>]\s*+|\s++dot\s++)"
+_LABEL = r"[A-Za-z0-9-]++"
+#: A dotted name and, if an address goes on from it, the rest of an address in which the at sign, a dot or both are
+#: disguised; a bare " at " needs a disguised dot after it. Names that lead nowhere are matched too, and so passed once.
 _ADDRESS = re.compile(
-    rf"(?i)[A-Za-z0-9_%+-]+(?:(?:\.|{_DOT})[A-Za-z0-9_%+-]+)*"
-    rf"(?:(?:{_AT}|\s*@\s*){_LABEL}(?:\.{_LABEL})*{_DOT}{_LABEL}(?:(?:\.|{_DOT}){_LABEL})*"
-    rf"|\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*{_LABEL}(?:\.{_LABEL})+)"
+    rf"(?i)[A-Za-z0-9_%+-]++(?:(?:\.|{_DOT})[A-Za-z0-9_%+-]++)*+"
+    rf"(?P<rest>(?:{_AT}|\s*+@\s*+){_LABEL}(?:\.{_LABEL})*+{_DOT}{_LABEL}(?:(?:\.|{_DOT}){_LABEL})*"
+    rf"|\s*+[\[({{<]\s*+(?:at|@)\s*+[\])}}>]\s*+{_LABEL}(?:\.{_LABEL})+)?"
 )
-_DISGUISE = re.compile(r"(?i)[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]|\sdot\s")
-_AT_OR_DOT = re.compile(rf"(?i){_AT}|{_DOT}|\s*@\s*")
+_DISGUISE = re.compile(r"(?i)[\[({<]\s*+(?:at|@|dot|\.)\s*+[\])}>]|\sdot\s")
+_AT_OR_DOT = re.compile(rf"(?i)(?<!\s)(?:{_AT}|{_DOT}|\s*+@\s*+)")
 
 
 def _plain_characters() -> dict[str, str]:
@@ -82,9 +87,9 @@ def _plain_characters() -> dict[str, str]:
 class Rewritten:
     """A text after one step, with where each of its pieces came from."""
 
-    def __init__(self, source: str, pattern: re.Pattern, replace: Callable[[re.Match], str]):
+    def __init__(self, source: str, matches: Iterable[re.Match], replace: Callable[[re.Match], str]):
         self.starts, self.pieces, out, at, length = [], [], [], 0, 0
-        for m in pattern.finditer(source):
+        for m in matches:
             for piece, start, end, kept in ((source[at : m.start()], at, m.start(), True), (replace(m), *m.span(), False)):
                 if piece:
                     self.starts.append(length)
@@ -115,30 +120,22 @@ class Deobfuscator:
     def steps(self, text: str) -> list[Rewritten]:
         done = []
 
-        def step(pattern: re.Pattern, replace: Callable[[re.Match], str]) -> None:
+        def step(matches: Iterable[re.Match], replace: Callable[[re.Match], str]) -> None:
             nonlocal text
-            made = Rewritten(text, pattern, replace)
+            made = Rewritten(text, matches, replace)
             if made.changed:
                 done.append(made)
                 text = made.text
 
         if not text.isascii() and (odd := self.plain.keys() & set(text)):
-            step(re.compile("[" + re.escape("".join(odd)) + "]"), lambda m: self.plain[m[0]])
+            step(re.finditer("[" + re.escape("".join(odd)) + "]", text), lambda m: self.plain[m[0]])
         if _has_spelled_digits(text):
-            step(_SPELLED, _digits)
+            step(_SPELLED.finditer(text), _digits)
         if _DISGUISE.search(text):
-            # Each address is rewritten by its separators, so its other characters keep their exact places.
-            inside = [m.span() for m in _ADDRESS.finditer(text)]
-            if inside:
-                starts = [a for a, _ in inside]
-
-                def sign(m: re.Match) -> str:
-                    k = bisect_right(starts, m.start()) - 1
-                    if k < 0 or m.end() > inside[k][1]:
-                        return m[0]
-                    return "@" if "at" in m[0].lower() or "@" in m[0] else "."
-
-                step(_AT_OR_DOT, sign)
+            # Only the separators of each address are rewritten, so its other characters keep their exact places.
+            addresses = [m.span() for m in _ADDRESS.finditer(text) if m["rest"]]
+            signs = chain.from_iterable(_AT_OR_DOT.finditer(text, *span) for span in addresses)
+            step(signs, lambda m: "@" if "at" in m[0].lower() or "@" in m[0] else ".")
         return done
 
 
@@ -161,13 +158,29 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def email_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost matches of a mailbox, an at sign and a domain of two or more labels."""
+    start, at = 0, text.find("@")
+    while at >= 0:
+        domain = _DOMAIN.match(text, at + 1)
+        mailbox = start + len(text[start:at].rstrip(_MAILBOX))
+        start = at + 1
+        if domain and mailbox < at:
+            start = domain.end()
+            yield mailbox, start
+        at = text.find("@", start)
+
+
+def is_ip_part(digits: str) -> bool:
+    value = digits.lstrip("0")
+    return len(value) <= 3 and int(value or 0) <= 255
+
+
 def plain_identifiers(text: str) -> list[tuple[str, int, int]]:
     """What the plain patterns find: leftmost matches of each kind, of which those that fail a check are dropped."""
-    found = []
-    if "@" in text:
-        found += [("email", *m.span()) for m in _EMAIL.finditer(text)]
+    found = [("email", *span) for span in email_addresses(text)]
     if _DIGIT.search(text):
-        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(map(is_ip_part, m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = _NO_DIGIT.sub("", m[0])
             if 12 <= len(digits) <= 19 and passes_luhn(digits):
@@ -181,11 +194,11 @@ def identifiers_in(text: str, deobfuscator: Deobfuscator) -> list[Span]:
     found = {Span(*x, True) for x in plain_identifiers(text)}
     steps = deobfuscator.steps(text)
     if steps:
-        base = list(found)
+        base = {kind: Reach(s for s in found if s.kind == kind) for kind in KINDS}
         for kind, start, end in plain_identifiers(steps[-1].text):
             for made in reversed(steps):
                 start, end = made.source_span(start, end)
-            if not any(s.kind == kind and s.start <= start and end <= s.end for s in base):
+            if not base[kind].covers(start, end):
                 found.add(Span(kind, start, end, False))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.shipping import ship_by_value
-from cadenza.llm.spans import SPANS, Span, as_arrow, overlaps
+from cadenza.llm.spans import SPANS, Reach, Span, as_arrow
 from cadenza.llm.tables import text_or_empty
 from cadenza.llm.vocabulary import byte_level_encoding
 
@@ -41,7 +41,7 @@ _KNOWN = re.compile(
     r"|(?:[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{56}|[0-9A-F]{64}|[0-9A-F]{96}|[0-9A-F]{128})"
     r"|(?i:[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})"
     r"|(?:sha(?:1|256|384|512)-[A-Za-z0-9+/]+=*)"
-    r"|[+/_=-]*(?:(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|$))+"
+    r"|[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|$))+"
 )
 
 
@@ -66,9 +66,9 @@ def secrets_in(text: str, ratio: TokenRatio, max_ratio: float) -> list[Span]:
         found += [Span("assign", *m.span(), True) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [Span("access", *m.span(), True) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [Span("hex", *m.span(), True) for m in _HEX.finditer(text)]
-    base = list(found)
+    base = Reach(found)
     for m in _RUN.finditer(text):
-        if not _KNOWN.fullmatch(m[0]) and not overlaps(*m.span(), base) and ratio(m[0]) <= max_ratio:
+        if not _KNOWN.fullmatch(m[0]) and not base.overlaps(*m.span()) and ratio(m[0]) <= max_ratio:
             found.append(Span("random", *m.span(), False))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 

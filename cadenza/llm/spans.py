@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterable
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,8 +25,25 @@ class Span(NamedTuple):
     base: bool
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(start < s.end and s.start < end for s in spans)
+class Reach:
+    """How far spans reach, looked up without going through all of them."""
+
+    def __init__(self, spans: Iterable[Span]):
+        ordered = sorted((s.start, s.end) for s in spans)
+        self.starts = [start for start, _ in ordered]
+        self.ends = list(accumulate((end for _, end in ordered), max))
+
+    def of_those_before(self, position: int) -> int:
+        """The largest end of the spans that start before ``position``; 0 if there are none."""
+        n = bisect_left(self.starts, position)
+        return self.ends[n - 1] if n else 0
+
+    def overlaps(self, start: int, end: int) -> bool:
+        return self.of_those_before(end) > start
+
+    def covers(self, start: int, end: int) -> bool:
+        """Whether one span holds all of ``start`` to ``end``."""
+        return self.of_those_before(start + 1) >= end
 
 
 def as_arrow(found: list[list[Span]]) -> pa.Array:
