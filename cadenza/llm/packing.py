@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.shipping import ship_by_value
 from cadenza.llm.tables import stored, text_or_empty
-from cadenza.llm.vocabulary import byte_level_encoding
+from cadenza.llm.vocabulary import TextEncoder
 
 ship_by_value(__name__)
 
@@ -41,12 +41,12 @@ def token_pieces(docs: DataFrame, ranks: bytes, end_id: int = 2, capacity: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(ranks)
+        encode = TextEncoder(ranks)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part, rows = batch.slice(at, 500), []
                 for i, text in enumerate(part.column(1).to_pylist()):
-                    ids = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
+                    ids = encode(text).astype("<u4").tobytes() + end
                     n = len(ids) // 4
                     start, stop, piece = 0, n % capacity or capacity, 0
                     while start < n:
