@@ -15,7 +15,7 @@ not make its text a template.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
 
@@ -52,6 +52,8 @@ _ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"},
 }
+#: Elements nested deeper than this become siblings, as in browsers; their text stays.
+MAX_DEPTH = 512
 _SCOPES = frozenset("ul ol dl table body html article main section div".split())
 
 
@@ -64,9 +66,27 @@ class Element:
         self.hash, self.letters, self.linked = 0, 0, 0
 
 
+def _or_cut_off(parse: Callable[..., int], end_mark: str | None = ">") -> Callable[..., int]:
+    """Markup that the page's end cuts off is dropped, as browsers do, and not taken for text."""
+
+    def parse_whole(self: HTMLParser, start: int, *args: object) -> int:
+        end = parse(self, start, *args)
+        if end < 0 and end_mark:
+            end = self.rawdata.find(end_mark, start) + 1 or -1
+        return end if end >= 0 else len(self.rawdata)
+
+    return parse_whole
+
+
 class PageParser(HTMLParser):
     """Builds the element tree of a page, however badly it is closed or cut off."""
 
+    parse_starttag = _or_cut_off(HTMLParser.parse_starttag)
+    parse_endtag = _or_cut_off(HTMLParser.parse_endtag)
+    parse_pi = _or_cut_off(HTMLParser.parse_pi)
+    parse_html_declaration = _or_cut_off(HTMLParser.parse_html_declaration)
+    parse_comment = _or_cut_off(HTMLParser.parse_comment, end_mark=None)
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Element("")
@@ -86,6 +106,7 @@ class PageParser(HTMLParser):
         hidden = "hidden" in given or given.get("aria-hidden") == "true"
         marked = hidden or given.get("role") in _ROLES or tag not in ("body", "html", "article", "main") and not _MARKS.isdisjoint(names)
         made = Element(tag, marked)
+        del self.open[MAX_DEPTH:]
         self.open[-1].children.append(made)
         if tag not in _VOID:
             self.open.append(made)
