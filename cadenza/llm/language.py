@@ -26,8 +26,6 @@ ship_by_value(__name__)
 
 UNDETERMINED = "und"
 ORDER = 4
-#: Letter groups in the models of all languages together, the most frequent first.
-MAX_GROUPS = 2_000_000
 #: Labelled texts that the calibration reads.
 CALIBRATION_ROWS = 2_000
 #: Characters handled at once, which bounds a task's memory; a longer text is handled alone.
@@ -163,7 +161,12 @@ def sliced(texts: pa.Array, size: int = SLICE) -> Iterator[list[str]]:
 
 
 def train_language_models(labelled: DataFrame) -> LanguageModels:
-    """Models of every language in ``labelled (text, lang)``, from the whole of all its texts; rows with a null are left out."""
+    """Models of every language in ``labelled (text, lang)``, from the whole of all its texts; rows with a null are left out.
+
+    Every letter group that occurs is in its model. There are some ten thousand
+    of them for an alphabetic language, and their number grows far more slowly
+    than the text.
+    """
     labelled = labelled.filter("text is not null and lang is not null").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,8 +193,6 @@ def train_language_models(labelled: DataFrame) -> LanguageModels:
         labelled.mapInArrow(count, "lang string, letters bigint, n bigint")
         .groupBy("lang", "letters")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "letters")
-        .limit(MAX_GROUPS)
         .toPandas()
     )
     counts = {}
