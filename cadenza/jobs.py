@@ -95,17 +95,21 @@ def gold_track_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, "gold_track_features", "gold_features", gold_frames(_raw(spark, source_dir))["features"])
 
 
-def _search_plan(gold: dict[str, DataFrame]) -> DataFrame:
-    return layers.search_table(gold["tracks"], gold["albums"], gold["artists"], gold["features"], gold["genres"])
+def _search_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lazy plan of the search table's rows, so that filters on them reach the scans."""
+    g = gold_frames(_raw(spark, source_dir))
+    return layers.search_rows(g["tracks"], g["albums"], g["artists"], g["features"], g["genres"])
 
 
 def search_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark, "search_table", "search_table", _search_plan(gold_frames(_raw(spark, source_dir))))
+    g = gold_frames(_raw(spark, source_dir))
+    ordered = layers.search_table(g["tracks"], g["albums"], g["artists"], g["features"], g["genres"])
+    return _store(spark, "search_table", "search_table", ordered)
 
 
 def feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = run_folder(spark, "feature_matrix")
-    search = write_and_reload(spark, _search_plan(gold_frames(_raw(spark, source_dir))), layer_path(folder, "warehouse", "search_table"))
+    search = write_and_reload(spark, _search_rows(spark, source_dir), layer_path(folder, "warehouse", "search_table"))
     return write_and_reload(spark, layers.feature_matrix(search), layer_path(folder, "warehouse", "feature_matrix"))
 
 
@@ -173,13 +177,8 @@ def sql_over_views(spark: SparkSession, source_dir: str, text: str = SQL_OVER_VI
 
 # ---------------------------------------------------------------- search
 
-def _stored_search(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
-    folder = run_folder(spark, job)
-    return write_and_reload(spark, _search_plan(gold_frames(_raw(spark, source_dir))), layer_path(folder, "warehouse", "search_table"))
-
-
 def search_tracks(spark: SparkSession, source_dir: str, term: str = search.DEFAULT_TRACK_TERM, literal: bool = False) -> DataFrame:
-    return search.search_tracks(_stored_search(spark, source_dir, "search_tracks"), term, literal)
+    return search.search_tracks(_search_rows(spark, source_dir), term, literal)
 
 
 def search_albums(spark: SparkSession, source_dir: str, term: str = search.DEFAULT_ALBUM_TERM, literal: bool = False) -> DataFrame:
@@ -192,25 +191,25 @@ def search_artists(spark: SparkSession, source_dir: str, term: str = search.DEFA
 
 
 def filter_by_genre(spark: SparkSession, source_dir: str, genre: str = search.DEFAULT_GENRE) -> DataFrame:
-    return search.filter_by_genre(_search_plan(gold_frames(_raw(spark, source_dir))), genre)
+    return search.filter_by_genre(_search_rows(spark, source_dir), genre)
 
 
 def batch_search_tracks(spark: SparkSession, source_dir: str, terms=search.DEFAULT_BATCH_TERMS) -> DataFrame:
-    return search.batch_search_tracks(_stored_search(spark, source_dir, "batch_search_tracks"), terms)
+    return search.batch_search_tracks(_search_rows(spark, source_dir), terms)
 
 
 def resolve_track_name(spark: SparkSession, source_dir: str, names=None) -> DataFrame:
     """Resolve names to track ids; by default every distinct name of the raw track documents."""
     raw = _raw(spark, source_dir)
     wanted = names if names is not None else raw.tracks.select("name").filter(F.col("name").isNotNull()).distinct()
-    return search.resolve_track_name(spark, _stored_search(spark, source_dir, "resolve_track_name"), wanted)
+    return search.resolve_track_name(_search_rows(spark, source_dir), wanted)
 
 
 # ---------------------------------------------------------------- similarity
 
 def _stored_vectors(spark: SparkSession, source_dir: str, job: str) -> tuple[DataFrame, DataFrame, str]:
     folder = run_folder(spark, job)
-    stored = write_and_reload(spark, _search_plan(gold_frames(_raw(spark, source_dir))), layer_path(folder, "warehouse", "search_table"))
+    stored = write_and_reload(spark, _search_rows(spark, source_dir), layer_path(folder, "warehouse", "search_table"))
     vectors = write_and_reload(
         spark, similarity.feature_vectors(layers.feature_matrix(stored)), layer_path(folder, "warehouse", "feature_vectors")
     )
@@ -317,7 +316,7 @@ def genre_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def release_year_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.release_year_trends(_search_plan(gold_frames(_raw(spark, source_dir))))
+    return analytics.release_year_trends(_search_rows(spark, source_dir))
 
 
 def label_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -190,10 +190,10 @@ def artist_genre_lists(genres: DataFrame) -> DataFrame:
     return genres.groupBy("artist_id").agg(F.collect_list("genre").alias("genre_list"))
 
 
-def search_table(
+def search_rows(
     tracks: DataFrame, albums: DataFrame, artists: DataFrame, features: DataFrame, genres: DataFrame
 ) -> DataFrame:
-    """One row per distinct track version with its comma-joined genres, by ascending popularity.
+    """One row per distinct track version with its comma-joined genres, in no set order.
 
     Rows are the groups, on the 23 non-genre columns, of the inner join of
     tracks with albums, artists, features and genres (track keys throughout).
@@ -211,10 +211,21 @@ def search_table(
         .join(albums.select("album_id", "album_name", release_year("release_date").alias("track_release_year")), "album_id")
         .join(artist_side, "artist_id")
     )
-    grouped = joined.groupBy(*SEARCH_GROUP_COLUMNS).agg(
+    return joined.groupBy(*SEARCH_GROUP_COLUMNS).agg(
         joined_sorted(F.flatten(F.collect_list("genre_list"))).alias("genres")
     )
-    return grouped.orderBy(F.col("track_popularity").asc_nulls_last(), F.col("track_id").asc_nulls_last())
+
+
+def search_table(
+    tracks: DataFrame, albums: DataFrame, artists: DataFrame, features: DataFrame, genres: DataFrame
+) -> DataFrame:
+    """:func:`search_rows` by ascending popularity, the order in which the table is stored.
+
+    Queries that only read the rows should start from ``search_rows``, since
+    the sort would stay in their plans.
+    """
+    rows = search_rows(tracks, albums, artists, features, genres)
+    return rows.orderBy(F.col("track_popularity").asc_nulls_last(), F.col("track_id").asc_nulls_last())
 
 
 def feature_matrix(search: DataFrame) -> DataFrame:

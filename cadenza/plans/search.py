@@ -11,8 +11,10 @@ no full sort of the matches is ever needed.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import contains_pattern, name_contains, normalize_term
@@ -109,12 +111,14 @@ def filter_by_genre(search: DataFrame, genre: str) -> DataFrame:
 def batch_search_tracks(search: DataFrame, terms: Sequence[tuple[int, str]], k: int = 10) -> DataFrame:
     """Answer many track-name searches in one pass over the search table.
 
-    Each term is one literal LIKE pattern, compiled once; a row goes on once
-    for each term it matches, and a per-term group limit keeps only ``k``
-    candidates per term and partition before the final ranking.
+    Each term is one literal LIKE pattern, compiled once; rows that match none
+    are dropped first, which Spark can do below the joins of a lazy plan. A row
+    goes on once for each term it matches, and a per-term group limit keeps only
+    ``k`` candidates per term and partition before the final ranking.
     """
     matched = [F.when(name_contains("track_name", t), F.lit(int(i)).cast("bigint")) for i, t in terms]
-    hits = search.select("*", F.explode(F.array_compact(F.array(*matched))).alias("term_id"))
+    any_term = reduce(or_, (name_contains("track_name", t) for _, t in terms), F.lit(False))
+    hits = search.filter(any_term).select("*", F.explode(F.array_compact(F.array(*matched))).alias("term_id"))
     w = Window.partitionBy("term_id").orderBy(*track_order())
     return (
         hits.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -123,15 +127,16 @@ def batch_search_tracks(search: DataFrame, terms: Sequence[tuple[int, str]], k:
     )
 
 
-def resolve_track_name(spark: SparkSession, search: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame:
+def resolve_track_name(search: DataFrame, names: Sequence[str] | DataFrame) -> DataFrame:
     """Each given name that some search row carries exactly: its smallest track id and match count."""
-    wanted = names if isinstance(names, DataFrame) else spark.createDataFrame([(n,) for n in names], "name string")
-    wanted = wanted.select(F.col(wanted.columns[0]).alias("name")).distinct()
-    return (
-        search.select(F.col("track_name").alias("name"), "track_id")
-        .join(wanted, "name")
-        .groupBy("name")
-        .agg(F.min("track_id").alias("track_id"), F.count(F.lit(1)).alias("matches"))
+    if isinstance(names, DataFrame):
+        wanted = names.select(F.col(names.columns[0]).alias("wanted_name"))
+        named = search.join(wanted, F.col("track_name") == F.col("wanted_name"), "left_semi")
+    else:
+        # A filter on the name can run below the joins of a lazy plan.
+        named = search.filter(F.col("track_name").isin(list(names)))
+    return named.groupBy(F.col("track_name").alias("name")).agg(
+        F.min("track_id").alias("track_id"), F.count(F.lit(1)).alias("matches")
     )
 
 

@@ -65,3 +65,14 @@ def test_missing_term_is_an_error(spark, odd):
 def test_genre_filter_needs_whole_element(spark, odd):
     rows = jobs.filter_by_genre(spark, odd, genre=" POP ").collect()
     assert rows and all("pop" in r.genres.split(",") for r in rows)
+
+
+def test_search_filters_tracks_before_joining(spark, sf001):
+    named = jobs.resolve_track_name(spark, sf001, ["love"])
+    for found in (jobs.search_tracks(spark, sf001, "love"), jobs.batch_search_tracks(spark, sf001), named):
+        plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        joins = [i for i, line in enumerate(plan) if "Join Inner" in line]
+        filtered = [i for i, line in enumerate(plan) if "Filter" in line and "love" in line]
+        # Tracks are joined to artists, albums and features, in this order from the top.
+        assert len(filtered) == 1 and filtered[0] > joins[2]
+        assert not any("Sort " in line for line in plan[joins[0] :])
