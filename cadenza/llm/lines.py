@@ -2,8 +2,9 @@
 
 A line goes when an earlier one (by document id, then position) is equal to it
 or differs in one word: one word put in, left out or replaced. Lines of fewer
-than ``min_words`` words are never compared, so one differing word always
-leaves a similarity of 0.8 or more at the default of five.
+than ``min_words`` words go only when they are equal, so one differing word
+always leaves a similarity of 0.8 or more at the default of five. Blank lines
+only set paragraphs apart and stay.
 
 Near matches come from a deletion neighbourhood. Every line emits, for each
 place in it, the hash of what is left when the word there is deleted, and the
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.tables import BROADCAST_ROWS, small_side, stored
 
+_WHITE_SPACE = " \t\n\x0b\f\r"
+
 
 def _word_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
@@ -40,11 +43,11 @@ def _last_words(line: Column, n: Column) -> Column:
     return F.call_function("substring_index", line, F.lit(" "), -n.cast("int"))
 
 
-def document_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(doc_id, pos, line, n_words)``: trimmed, lower-cased lines that are long enough to compare."""
+def document_lines(docs: DataFrame) -> DataFrame:
+    """``(doc_id, pos, line, n_words)``: trimmed, lower-cased lines that are not blank."""
     exploded = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
     line = exploded.select("doc_id", "pos", F.lower(F.trim("raw")).alias("line"))
-    return line.withColumn("n_words", _word_count(F.col("line"))).filter(F.col("n_words") >= min_words)
+    return line.filter(F.ltrim("line", F.lit(_WHITE_SPACE)) != "").withColumn("n_words", _word_count(F.col("line")))
 
 
 def _line_key(line: str) -> list[Column]:
@@ -120,10 +123,10 @@ def near_lines(lines: DataFrame, folder: str) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, folder: str, min_words: int = 5) -> DataFrame:
     """``(doc_id, positions)``: the lines of each document that repeat an earlier line, counted from 0."""
-    lines = document_lines(docs, min_words)
-    seen = stored(
-        lines.select("doc_id", "pos", *_line_key("line"), _halves(F.col("line"), F.col("n_words")).alias("halves")), folder, "lines"
-    )
+    lines = document_lines(docs)
+    # Short lines have no halves, and so no near matches.
+    halves = F.when(F.col("n_words") >= min_words, _halves(F.col("line"), F.col("n_words")))
+    seen = stored(lines.select("doc_id", "pos", *_line_key("line"), halves.alias("halves")), folder, "lines")
     at = F.struct("doc_id", "pos")
     distinct = stored(
         seen.groupBy("h1", "h2").agg(F.min(at).alias("at"), F.first("halves").alias("halves"), F.count(F.lit(1)).alias("n")),
@@ -134,7 +137,7 @@ def repeated_lines(docs: DataFrame, folder: str, min_words: int = 5) -> DataFram
     common = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("half")
     likely = stored(halves.join(common, "half").select("at.doc_id", "at.pos").distinct(), folder, "likely_lines")
     texts = stored(
-        lines.join(small_side(likely), ["doc_id", "pos"]).select(at.alias("at"), "line", "n_words"), folder, "likely_texts"
+        lines.filter(F.col("n_words") >= min_words).join(small_side(likely), ["doc_id", "pos"]).select(at.alias("at"), "line", "n_words"), folder, "likely_texts"
     )
     near = stored(near_lines(texts, folder), folder, "near_lines")
 
@@ -151,8 +154,8 @@ def drop_repeated_lines(docs: DataFrame, folder: str, min_words: int = 5) -> Dat
     """``docs`` without repeated lines; a document of which nothing is left goes too.
 
     All columns are kept; ``text`` changes, and ``n_chars`` with it where there
-    is one. Null and empty texts, texts of short lines, and rows without an id
-    are passed on as they are. Rows that repeat an id count as one document.
+    is one. Null and blank texts and rows without an id are passed on as they
+    are. Rows that repeat an id count as one document.
     """
     gone = stored(repeated_lines(docs, folder, min_words), folder, "repeated_lines")
     size = gone.agg(F.sum(F.size("positions"))).first()[0] or 0
@@ -164,7 +167,9 @@ def drop_repeated_lines(docs: DataFrame, folder: str, min_words: int = 5) -> Dat
     text = F.when(F.col("positions").isNull(), F.col("doc.text")).otherwise(
         F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
     )
-    cleaned = rows.select("doc", "positions", text.alias("cleaned")).filter("positions is null or trim(cleaned) <> ''")
+    cleaned = rows.select("doc", "positions", text.alias("cleaned")).filter(
+        F.col("positions").isNull() | (F.ltrim("cleaned", F.lit(_WHITE_SPACE)) != "")
+    )
     changed = {"text": F.col("cleaned")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("positions").isNull(), F.col("doc.n_chars")).otherwise(F.length("cleaned").cast("long"))
