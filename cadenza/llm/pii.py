@@ -15,7 +15,7 @@ import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +37,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_DIGITS = re.compile(r"[0-9]+")
 _NO_DIGIT = re.compile(r"[^0-9]")
 
 #: Cyrillic and Greek letters that look like Latin ones.
@@ -56,7 +57,10 @@ _DIGIT_WORDS = {
 _WORD = "(?:" + "|".join(sorted(_DIGIT_WORDS, key=len, reverse=True)) + "|[0-9])"
 #: A row of digits, spelled or not, with an optional plus sign.
 _SPELLED = re.compile(rf"(?i)(?<!\w)(?:(?:plus|\+)[\s,.-]*)?{_WORD}(?:[\s,.-]+{_WORD}){{6,}}(?!\w)")
-_SPOKEN = {*_DIGIT_WORDS, *"0123456789"}
+#: Kinds of words for ``_has_spelled_digits``: 1 for a digit, 2 for a spelled one, 3 for a longer part of an IP address.
+_SPOKEN = {f"{n:0{size}}": 3 for size in (2, 3) for n in range(10**size)} | dict.fromkeys("0123456789", 1) | dict.fromkeys(_DIGIT_WORDS, 2)
+_SPOKEN_ROW = re.compile(rb"[\x01\x02]{7}|(?=[\x01-\x03]{4})[\x01\x03]{0,3}\x02")
+_BETWEEN_DIGITS = ("dot", *",.-+()[]{}<>")
 _SPELLED_PART = re.compile(r"(?i)plus|\+|[^\W\d_]+|[0-9]")
 
 _AT = r"(?:\s*+[\[({<]\s*+(?:at|@)\s*+[\])}>]\s*+|\s++at\s++)"
@@ -69,6 +73,12 @@ _ADDRESS = re.compile(
     rf"(?P<rest>(?:{_AT}|\s*+@\s*+){_LABEL}(?:\.{_LABEL})*+{_DOT}{_LABEL}(?:(?:\.|{_DOT}){_LABEL})*"
     rf"|\s*+[\[({{<]\s*+(?:at|@)\s*+[\])}}>]\s*+{_LABEL}(?:\.{_LABEL})+)?"
 )
+#: Four groups of up to three digits, spelled or not, with plain or disguised dots between them. The last group ends with its line.
+_GROUP = rf"(?:[0-9]{{1,3}}|{_WORD}(?:[\s-]++{_WORD}){{0,2}})"
+_LAST_GROUP = rf"(?:[0-9]{{1,3}}|{_WORD}(?:[^\S\r\n]++{_WORD}){{0,2}})"
+_SPELLED_IP = re.compile(rf"(?i)(?<!\w){_GROUP}(?:(?:\.|{_DOT}){_GROUP}){{2}}(?:\.|{_DOT}){_LAST_GROUP}(?!\w)")
+_SPELLED_GROUP = re.compile(rf"(?i){_WORD}(?:[\s-]++{_WORD})*")
+_DISGUISED_IP = re.compile(rf"(?i)(?<![0-9])[0-9]{{1,3}}(?:(?:\.|{_DOT})[0-9]{{1,3}}){{3}}(?![0-9])")
 _DISGUISE = re.compile(r"(?i)[\[({<]\s*+(?:at|@|dot|\.)\s*+[\])}>]|\sdot\s")
 _AT_OR_DOT = re.compile(rf"(?i)(?<!\s)(?:{_AT}|{_DOT}|\s*+@\s*+)")
 
@@ -130,19 +140,28 @@ class Deobfuscator:
         if not text.isascii() and (odd := self.plain.keys() & set(text)):
             step(re.finditer("[" + re.escape("".join(odd)) + "]", text), lambda m: self.plain[m[0]])
         if _has_spelled_digits(text):
+            # The dots stay as they are until addresses with an at sign, which may need them, are done.
+            addresses = [m.span() for m in _SPELLED_IP.finditer(text)]
+            step(chain.from_iterable(_SPELLED_GROUP.finditer(text, *span) for span in addresses), _digits)
             step(_SPELLED.finditer(text), _digits)
         if _DISGUISE.search(text):
             # Only the separators of each address are rewritten, so its other characters keep their exact places.
             addresses = [m.span() for m in _ADDRESS.finditer(text) if m["rest"]]
             signs = chain.from_iterable(_AT_OR_DOT.finditer(text, *span) for span in addresses)
             step(signs, lambda m: "@" if "at" in m[0].lower() or "@" in m[0] else ".")
+            step((m for m in _DISGUISED_IP.finditer(text) if not _IP.fullmatch(m[0])), lambda m: ".".join(_DIGITS.findall(m[0])))
         return done
 
 
 def _has_spelled_digits(text: str) -> bool:
-    """Whether seven single digits or digit words follow one another, which costs far less to see than to match."""
-    words = text.lower().replace(",", " ").replace(".", " ").replace("-", " ").replace("+", " ").split()
-    return b"\1" * 7 in bytes(map(_SPOKEN.__contains__, words))
+    """Whether seven single digits, or four parts of an IP address with a spelled one, follow one another.
+
+    That costs far less to see than to match.
+    """
+    text = text.lower()
+    for mark in _BETWEEN_DIGITS:
+        text = text.replace(mark, " ")
+    return _SPOKEN_ROW.search(bytes(map(_SPOKEN.get, text.split(), repeat(0)))) is not None
 
 
 def _digits(m: re.Match) -> str:
