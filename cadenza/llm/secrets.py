@@ -5,8 +5,8 @@ and long hexadecimal strings. Secrets of no known form are found by how badly a
 public byte-pair vocabulary fits them: ordinary words and names take few
 tokens, random strings take one for every one or two characters. A run of key
 characters is reported as ``random`` when it has at most ``max_ratio``
-characters a token, unless it is a known digest or an identifier, such as a
-UUID, a number, or words joined by separators.
+characters a token, unless it is a known digest, a UUID or a number. Words
+joined by separators are measured without these, which are tokens of their own.
 """
 
 from __future__ import annotations
@@ -41,8 +41,11 @@ _KNOWN = re.compile(
     r"|(?:[0-9A-F]{32}|[0-9A-F]{40}|[0-9A-F]{56}|[0-9A-F]{64}|[0-9A-F]{96}|[0-9A-F]{128})"
     r"|(?i:[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})"
     r"|(?:sha(?:1|256|384|512)-[A-Za-z0-9+/]+=*)"
-    r"|[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|$))+"
+    r"|[+/_=-]*(?:[0-9]+(?:[+/_=-]+|$))+"
 )
+#: Words of one case and numbers, alone or joined.
+_WORDS = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|$))+")
+_WORD = re.compile(r"[A-Za-z]{3,}")
 
 
 class TokenRatio:
@@ -52,10 +55,20 @@ class TokenRatio:
         self.ranks = ranks
         self.encoding = None
 
-    def __call__(self, text: str) -> float:
+    def __call__(self, *texts: str) -> float:
         if self.encoding is None:
             self.encoding = byte_level_encoding(self.ranks)
-        return len(text) / len(self.encoding.encode_ordinary(text))
+        return sum(map(len, texts)) / sum(len(self.encoding.encode_ordinary(t)) for t in texts)
+
+
+def is_random(run: str, ratio: TokenRatio, max_ratio: float) -> bool:
+    if ratio(run) > max_ratio:
+        return False
+    if not _WORDS.fullmatch(run):
+        return True
+    # Words in capitals take more tokens than the same words in small letters.
+    words = _WORD.findall(run.lower())
+    return bool(words) and ratio(*words) <= max_ratio
 
 
 def secrets_in(text: str, ratio: TokenRatio, max_ratio: float) -> list[Span]:
@@ -68,7 +81,7 @@ def secrets_in(text: str, ratio: TokenRatio, max_ratio: float) -> list[Span]:
     found += [Span("hex", *m.span(), True) for m in _HEX.finditer(text)]
     base = Reach(found)
     for m in _RUN.finditer(text):
-        if not _KNOWN.fullmatch(m[0]) and not base.overlaps(*m.span()) and ratio(m[0]) <= max_ratio:
+        if not _KNOWN.fullmatch(m[0]) and not base.overlaps(*m.span()) and is_random(m[0], ratio, max_ratio):
             found.append(Span("random", *m.span(), False))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
