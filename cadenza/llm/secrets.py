@@ -7,11 +7,14 @@ tokens, random strings take one for every one or two characters. A run of key
 characters is reported as ``random`` when it has at most ``max_ratio``
 characters a token, unless it is a known digest, a UUID or a number. Words
 joined by separators are measured without these, which are tokens of their own.
+Ordinary words around a secret, as in a path, raise the ratio of the whole run,
+so its parts are measured too.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,6 +49,9 @@ _KNOWN = re.compile(
 #: Words of one case and numbers, alone or joined.
 _WORDS = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[+/_=-]+|$))+")
 _WORD = re.compile(r"[A-Za-z]{3,}")
+_STEP = re.compile(r"[^/=]+")
+#: Parts of a run that can be a secret of their own, from the longest to the shortest kind.
+_PARTS = (re.compile(r"[^/=]{20,}"), re.compile(r"[A-Za-z0-9]{20,}"))
 
 
 class TokenRatio:
@@ -71,6 +77,33 @@ def is_random(run: str, ratio: TokenRatio, max_ratio: float) -> bool:
     return bool(words) and ratio(*words) <= max_ratio
 
 
+def random_parts(text: str, start: int, end: int, base: Reach, ratio: TokenRatio, max_ratio: float) -> Iterator[tuple[int, int]]:
+    """The run from ``start`` to ``end`` if it is random, or else what is random between its ordinary words."""
+
+    def fails(a: int, b: int) -> bool:
+        return not base.overlaps(a, b) and is_random(text[a:b], ratio, max_ratio)
+
+    def search(a: int, b: int, kinds: tuple[re.Pattern, ...]) -> Iterator[tuple[int, int]]:
+        if _KNOWN.fullmatch(text, a, b):
+            return
+        if fails(a, b):
+            yield a, b
+        elif kinds:
+            for m in kinds[0].finditer(text, a, b):
+                yield from search(*m.span(), kinds[1:])
+
+    steps = [m.span() for m in _STEP.finditer(text, start, end)]
+    if len(steps) > 1 and not _KNOWN.fullmatch(text, start, end) and not fails(start, end):
+        # A secret may hold slashes itself, so the words before and after it are taken off first.
+        ordinary = [ratio(text[a:b]) > max_ratio or b - a < 3 and text[a:b].islower() for a, b in steps]
+        if not all(ordinary):
+            a, b = steps[ordinary.index(False)][0], steps[-1 - ordinary[::-1].index(False)][1]
+            if b - a >= 20 and not _KNOWN.fullmatch(text, a, b) and fails(a, b):
+                yield a, b
+                return
+    yield from search(start, end, _PARTS)
+
+
 def secrets_in(text: str, ratio: TokenRatio, max_ratio: float) -> list[Span]:
     """All secrets of one text, by start and then kind."""
     found = []
@@ -81,8 +114,7 @@ def secrets_in(text: str, ratio: TokenRatio, max_ratio: float) -> list[Span]:
     found += [Span("hex", *m.span(), True) for m in _HEX.finditer(text)]
     base = Reach(found)
     for m in _RUN.finditer(text):
-        if not _KNOWN.fullmatch(m[0]) and not base.overlaps(*m.span()) and is_random(m[0], ratio, max_ratio):
-            found.append(Span("random", *m.span(), False))
+        found += [Span("random", *part, False) for part in random_parts(text, *m.span(), base, ratio, max_ratio)]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
