@@ -7,11 +7,12 @@ each document, page, piece or query.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import decontamination, language, lines, neighbours, packing, pii, secrets, simhash, spans, toxicity, webpages
+from cadenza.llm import alignment, byte_bpe, decontamination, language, lines, neighbours, packing, pii, secrets, simhash, spans, toxicity, webpages, whitening
 from cadenza.workspace import run_folder
 
 TOXIC_FROM = 0.3
@@ -21,12 +22,17 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def byte_level_ranks(folder: str | None = None) -> bytes:
-    """The public byte-level vocabulary of 50,000 tokens, from ``folder`` or the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+def vocabulary_file(name: str, folder: str | None = None) -> bytes:
+    """The content of a public vocabulary's file, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def byte_level_ranks(folder: str | None = None) -> bytes:
+    """The public byte-level vocabulary of 50,000 tokens."""
+    return vocabulary_file("byte_bpe_50k.tiktoken", folder)
+
+
 def is_held_out() -> Column:
     """A quarter of all documents, chosen by id, from which no model learns."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -119,3 +125,43 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         decontamination.is_contaminated("hits").alias("contaminated"),
     )
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document's tokens of two public vocabularies line up, and how usual their links are in the corpus."""
+    ranks, model = byte_level_ranks(), vocabulary_file("piece_bpe_32k.model")
+    aligned = alignment.align_tokens(
+        table(spark, source_dir, "documents"), partial(alignment.ByteLevelTokens, ranks), partial(alignment.PieceTokens, model)
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return alignment.score_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), run_folder(spark, "alignment"))
+
+
+def byte_level_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The number and digest of every document's tokens in a vocabulary for many languages, and of what they decode to."""
+    tokenizer = byte_bpe.ByteLevelTokenizer(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
+    return byte_bpe.encode_documents(table(spark, source_dir, "documents"), tokenizer).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded(tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first sixteen whitened components of every vector, with its distance from the mean and how good the fit is.
+
+    Vectors are whitened as whole numbers: 64 steps to one, counted from a million below zero.
+    """
+    step = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = whitening.finite(table(spark, source_dir, "embeddings")).select("vec_id", step.alias("x"))
+    found = whitening.whiten(vectors, run_folder(spark, "whitening"), components=16)
+    return found.select("*", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.get("explained", F.col("pos")).alias("explained"),
+        "identity_error",
+    )

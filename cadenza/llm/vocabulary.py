@@ -26,17 +26,17 @@ def byte_level_encoding(ranks: bytes, split: str = SPLIT):
 
 
 class TextEncoder:
-    """Token ids of whole texts, however long their white space is."""
+    """Token ids of whole texts, however long their white space is; without ``special``, an end-of-text mark is plain text."""
 
-    def __init__(self, ranks: bytes):
-        self.ranks = ranks
+    def __init__(self, ranks: bytes, special: bool = True):
+        self.ranks, self.special = ranks, {END_OF_TEXT} if special else set()
         self.encoding = byte_level_encoding(ranks)
 
     def __call__(self, text: str) -> np.ndarray:
         parts, at = [], 0
         for m in _LONG_BLANK.finditer(text):
             # Before more text, the split rule leaves the last blank to what follows.
-            ends = m.end() == len(text) or text.startswith(END_OF_TEXT, m.end())
+            ends = m.end() == len(text) or bool(self.special) and text.startswith(END_OF_TEXT, m.end())
             end = m.end() if ends else m.end() - 1
             unsplit = byte_level_encoding(self.ranks, "(?s:.+)")
             parts += self._ids(text[at : m.start()]), unsplit.encode_to_numpy(text[m.start() : end])
@@ -45,4 +45,4 @@ class TextEncoder:
         return np.concatenate(parts) if len(parts) > 1 else parts[0]
 
     def _ids(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, allowed_special="all")
+        return self.encoding.encode_to_numpy(text, allowed_special=self.special, disallowed_special=())
