@@ -26,6 +26,8 @@ from cadenza.llm.vocabulary import TextEncoder
 
 ship_by_value(__name__)
 
+#: Characters of text that are aligned at once.
+SLICE = 1 << 18
 #: Ids of both vocabularies stay below this.
 _IDS = 1 << 20
 
@@ -135,15 +137,19 @@ def align_tokens(docs: DataFrame, make_a: Callable[[], Callable], make_b: Callab
     vocabularies does not give back byte by byte, have no tokens.
     """
 
-    kind = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups:string,links:array<struct<a:int,b:int,times:bigint>>>"
-
-    @F.arrow_udf(kind)
-    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(make_a(), make_b())
-        for texts in batches:
-            yield pa.concat_arrays([aligner(part) for part in sliced(texts)])
-
-    return docs.select("doc_id", align(text_or_empty()).alias("aligned")).select("doc_id", "aligned.*")
+        for batch in batches:
+            at = 0
+            for texts in sliced(batch.column(1), SLICE):
+                found = aligner(texts)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *found.flatten()], ["doc_id", *found.type.names])
+                at += len(texts)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(
+        align, f"doc_id {kind}, n_a bigint, n_b bigint, n_groups bigint, groups string, links array<struct<a:int,b:int,times:bigint>>"
+    )
 
 
 def score_links(aligned: DataFrame, folder: str) -> DataFrame:
