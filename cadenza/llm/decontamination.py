@@ -226,6 +226,20 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
-    """``docs`` without the contaminated ones; all columns are kept as they are."""
+    """``docs`` without the contaminated ones, and without the benchmark passages in the others.
+
+    All columns are kept; where a passage is cut out, ``text`` changes, and
+    ``n_chars`` with it if there is one. Null texts stay null.
+    """
     found = docs.select(F.struct("*").alias("doc"), benchmark_hits(benchmark, "text", window).alias("hits"))
-    return found.filter(~is_contaminated("hits")).select("doc.*")
+    spans = F.col("hits.spans")
+    starts = F.concat(F.array(F.lit(0).cast("long")), spans["end"])
+    ends = F.concat(spans["start"], F.array(F.length("doc.text").cast("long")))
+    parts = F.zip_with(starts, ends, lambda a, b: F.substr(F.col("doc.text"), (a + 1).cast("int"), (b - a).cast("int")))
+    clean = found.filter(~is_contaminated("hits")).select(
+        "doc", F.when(F.size(spans) > 0, F.array_join(parts, "")).alias("cut")
+    )
+    changed = {"text": F.coalesce("cut", "doc.text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.coalesce(F.length("cut").cast("long"), "doc.n_chars")
+    return clean.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))

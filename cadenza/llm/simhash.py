@@ -27,7 +27,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.shipping import ship_by_value
@@ -61,15 +61,15 @@ def text_fingerprint(text: bytes, shingle_words: int, seed: int = 42) -> int:
     return int(np.packbits(2 * counts > len(spans), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fp)`` for every row of ``docs``; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, *kept: Column) -> DataFrame:
+    """``(doc_id, fp)`` and the columns ``kept`` for every row of ``docs``; a null text counts as empty."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         found = np.fromiter((text_fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
         return pd.Series(found.view(np.int64))
 
-    return docs.select("doc_id", fingerprint(text_or_empty().cast("binary")).alias("fp"))
+    return docs.select("doc_id", fingerprint(text_or_empty().cast("binary")).alias("fp"), *kept)
 
 
 def _block_masks(max_distance: int) -> list[int]:
@@ -129,7 +129,11 @@ def near_duplicate_groups(docs: DataFrame, folder: str, shingle_words: int = 3,
     repeated rows come back as often as they are given. Other columns of
     ``docs`` are not read.
     """
-    prints = stored(fingerprints(docs, shingle_words), folder, "fingerprints")
+    return _grouped(fingerprints(docs, shingle_words), folder, max_distance)
+
+
+def _grouped(prints: DataFrame, folder: str, max_distance: int) -> DataFrame:
+    prints = stored(prints, folder, "fingerprints")
     reps = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("rep")), folder, "distinct_fingerprints")
     links = close_pairs(reps.filter(F.col("rep").isNotNull()), folder, max_distance)
     both = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
@@ -148,6 +152,25 @@ def one_per_group(docs: DataFrame, folder: str, shingle_words: int = 3, max_dist
     since no group can name them.
     """
     groups = stored(near_duplicate_groups(docs, folder, shingle_words, max_distance), folder, "groups")
+    return _smallest_ids(docs, groups)
+
+
+def one_per_earlier_group(docs: DataFrame, before: DataFrame, folder: str, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """``docs`` with only the smallest id of each group that were near duplicates in ``before``.
+
+    ``before`` holds the same documents by ``doc_id``, before lines were removed
+    from them: of a near copy, that leaves only the changed lines, which
+    resemble nothing any more. A document takes part if all its lines are in
+    its text there. Where ``before`` repeats an id, each of its texts counts.
+    """
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    earlier = fingerprints(before, shingle_words, lines.alias("earlier_lines"))
+    same = docs.select("doc_id", lines.alias("lines")).join(earlier, "doc_id").filter(F.size(F.array_except("lines", "earlier_lines")) == 0)
+    groups = stored(_grouped(same.select("doc_id", "fp"), folder, max_distance), folder, "groups")
+    return _smallest_ids(docs, groups)
+
+
+def _smallest_ids(docs: DataFrame, groups: DataFrame) -> DataFrame:
     dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
     kept = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
     known = groups.filter("doc_id is not null")

@@ -222,13 +222,16 @@ def sliced(texts: pa.Array, size: int = SLICE) -> Iterator[list[str]]:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model from ``labels (doc_id, toxic)``; rows with a null are left out.
+    """A model from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``; labels with a null are left out.
+
+    A document that is labelled more than once counts once, as toxic if any of
+    its labels says so. Other columns are not read.
 
     The sample is drawn by a hash of the id, evenly from both classes, so it is
     the same on every run. Its texts are read whole and cut into passages on
     the executors; if they are very long, passages are thinned out evenly.
     """
-    known = labels.filter("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    known = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = known.filter("toxic").orderBy(*by_hash).limit(SAMPLE_PER_CLASS).unionByName(
         known.filter("not toxic").orderBy(*by_hash).limit(SAMPLE_PER_CLASS)
@@ -239,14 +242,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             for i in range(len(batch)):
                 own = [" ".join(p) for p in passages(batch.column(2)[i].as_py())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch.column(k)[i].as_py()] * len(own), t) for k, t in ((0, pa.int64()), (1, pa.bool_()))]
+                    [batch.column(k).take(pa.array([i] * len(own), pa.int32())) for k in (0, 1)]
                     + [pa.array(range(len(own)), pa.int32()), pa.array(own, pa.string())],
                     ["doc_id", "toxic", "place", "words"],
                 )
 
-    texts = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", text_or_empty().alias("text"))
+    texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", "text")
+    kind = docs.schema["doc_id"].dataType.simpleString()
     rows = (
-        texts.mapInArrow(cut, "doc_id bigint, toxic boolean, place int, words string")
+        texts.mapInArrow(cut, f"doc_id {kind}, toxic boolean, place int, words string")
         .orderBy(F.xxhash64("doc_id", "place"), "doc_id", "place")
         .limit(SAMPLE_PASSAGES)
         .toArrow()
@@ -264,7 +268,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     given = LabelledPassages(list(number), np.array(tokens, np.int32), np.array(sizes, np.int32), document.astype(np.int32), toxic)
     del rows, number, tokens
     of_class = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = (of_class.get(True, 0) + 1) / (sum(of_class.values()) + 2)
+    share = (of_class.get(True, 0) + 0.01) / (sum(of_class.values()) + 1)  # without labels, texts count as clean
     return fit_toxicity(given, share)
 
 
