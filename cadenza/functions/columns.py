@@ -42,6 +42,11 @@ def normalize_term(term: str) -> str:
     return term.strip().translate(_SINGLE_LOWER).lower()
 
 
+def search_term(term: str) -> str:
+    """A normalised term in which the sigma that ends a word is like any other."""
+    return normalize_term(term).replace("ς", "σ")
+
+
 def lower_text(column: Column) -> Column:
     """Lower case in which every character stands for itself, wherever it stands in its word."""
     return F.lower(F.translate(column, "İΣ", "iσ"))
@@ -68,8 +73,8 @@ def contains_pattern(term: str, literal: bool = False) -> str:
 
 def name_contains(column: str, term: str, literal: bool = False) -> Column:
     """Rows whose lower-cased ``column`` contains the normalised ``term``; null never matches."""
-    pattern = contains_pattern(normalize_term(term), literal)
-    return lower_text(F.col(column)).like(pattern)
+    pattern = contains_pattern(search_term(term), literal)
+    return F.translate(lower_text(F.col(column)), "ς", "σ").like(pattern)
 
 
 def left_to_right_dot(a: Sequence[Column], b: Sequence[Column]) -> Column:

@@ -489,20 +489,30 @@ def expand_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Walk every seed through the landed responses; unresolved seeds are written to their own table."""
     seeds, responses = _seeds(spark, source_dir), _responses(spark, source_dir)
     folder = run_folder(spark, "expand_catalog")
-    write_and_reload(spark, ingest.unresolved_seeds(seeds, responses), layer_path(folder, "ingest", "unresolved_seeds"))
-    return ingest.catalog_walk_rows(ingest.expand_catalog(seeds, responses))
+    walk = ingest.expand_catalog(seeds, responses, folder)
+    overwrite_parquet(ingest.without_artist(walk["resolved"]), layer_path(folder, "ingest", "unresolved_seeds"))
+    return ingest.catalog_walk_rows(walk)
 
 
 def _ingest_range(spark: SparkSession, seeds: DataFrame, responses: DataFrame, start: int, stop: int, raw_root: str) -> DataFrame:
-    """Append the documents of seeds ``start <= pos < stop`` under one path per range; return the report."""
+    """Append the documents of seeds ``start <= pos < stop`` under one path per start; return the report."""
     batch_seeds = ingest.seed_range(seeds, start, stop)
-    walk = ingest.expand_catalog(batch_seeds, responses)
-    batch = f"{start}-{stop}"
-    for collection, docs in ingest.raw_documents(walk, batch).items():
-        overwrite_parquet(docs.drop("seed_pos"), layer_path(raw_root, RAW_TABLE_NAMES[collection], f"batch={batch}"))
+    walk = ingest.expand_catalog(batch_seeds, responses, run_folder(spark, "ingest_range"))
+    _append_documents(walk, start, stop, raw_root)
     return ingest.batch_report(spark, batch_seeds, walk)
 
 
+def _append_documents(walk: dict[str, DataFrame], start: int, stop: int, raw_root: str) -> None:
+    """Write the raw documents of a walk's seeds ``start <= pos < stop``.
+
+    The path names the start alone: whatever size a repeated run has, it
+    replaces what a stopped one left there.
+    """
+    for collection, docs in ingest.raw_documents(walk).items():
+        own = docs.filter((F.col("seed_pos") >= start) & (F.col("seed_pos") < stop)).drop("seed_pos")
+        overwrite_parquet(own, layer_path(raw_root, RAW_TABLE_NAMES[collection], f"batch={start}"))
+
+
 def backfill_range(spark: SparkSession, source_dir: str, start: int = 0, size: int | None = None, root: str | None = None) -> DataFrame:
     """Ingest seeds in ``[start, min(start + size, n))`` (by default all of them); the cursor is untouched."""
     seeds, responses = _seeds(spark, source_dir), _responses(spark, source_dir)
@@ -535,7 +545,7 @@ def ingest_next_batch(spark: SparkSession, seeds: DataFrame, responses: DataFram
     cursor = ingest.current_cursor(log).first()["cursor"]
     n = seeds.count()
     if cursor >= n:
-        return ingest.batch_report(spark, seeds.limit(0), ingest.expand_catalog(seeds.limit(0), responses))
+        return spark.createDataFrame([], ingest.BATCH_REPORT)
     stop = min(cursor + size, n)
     report = write_and_reload(
         spark, _ingest_range(spark, seeds, responses, cursor, stop, layer_path(folder, "raw", "")), layer_path(folder, "ingest", f"report-{cursor}-{stop}")

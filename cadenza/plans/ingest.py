@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from cadenza.schemas import ALBUM_DOCUMENT, ARTIST_DOCUMENT, FEATURE_DOCUMENT, TRACK_DOCUMENT
+from cadenza.sources.sinks import layer_path, write_and_reload
 
 ID_ITEM = StructType([StructField("id", StringType())])
 
@@ -34,34 +35,34 @@ RESPONSE_TRACK = StructType(
     + [StructField("artists", ArrayType(ID_ITEM)), StructField("album", ID_ITEM)]
 )
 
-# Endpoint -> (schema of the decoded body, path of the list it must hold).
-BODY_SCHEMAS: dict[str, tuple[StructType, tuple[str, ...]]] = {
-    "search": (
-        StructType([StructField("artists", StructType([StructField("items", ArrayType(ARTIST_DOCUMENT))]))]),
-        ("artists", "items"),
-    ),
-    "artist_albums": (StructType([StructField("items", ArrayType(ID_ITEM))]), ("items",)),
-    "album_tracks": (StructType([StructField("items", ArrayType(ID_ITEM))]), ("items",)),
-    "albums": (StructType([StructField("albums", ArrayType(RESPONSE_ALBUM))]), ("albums",)),
-    "tracks": (StructType([StructField("tracks", ArrayType(RESPONSE_TRACK))]), ("tracks",)),
-    "audio_features": (StructType([StructField("audio_features", ArrayType(FEATURE_DOCUMENT))]), ("audio_features",)),
+# Endpoint -> (path of the list its body must hold, schema of the list's documents).
+BODY_LISTS: dict[str, tuple[str, StructType]] = {
+    "search": ("artists.items", ARTIST_DOCUMENT),
+    "artist_albums": ("items", ID_ITEM),
+    "album_tracks": ("items", ID_ITEM),
+    "albums": ("albums", RESPONSE_ALBUM),
+    "tracks": ("tracks", RESPONSE_TRACK),
+    "audio_features": ("audio_features", FEATURE_DOCUMENT),
 }
 
 
-def _list_of(endpoint: str) -> Column:
-    """The expected list of an ``endpoint`` body (null if the body lacks it)."""
-    schema, path = BODY_SCHEMAS[endpoint]
-    col = F.from_json(F.col("body"), schema)
-    for part in path:
-        col = col.getField(part)
-    return col
+def _expected_list() -> Column:
+    """The texts of the elements of the list that the row's endpoint expects; null if the body lacks it."""
+    found = F.lit(None).cast("array<string>")
+    for endpoint, (path, _) in BODY_LISTS.items():
+        schema = "array<string>"
+        for name in reversed(path.split(".")):
+            schema = f"struct<{name}:{schema}>"
+        listed = F.from_json("body", schema)
+        for name in path.split("."):
+            listed = listed.getField(name)
+        found = F.when(F.col("endpoint") == endpoint, listed).otherwise(found)
+    return found
 
 
-def _expected_list() -> Column:
-    out = F.lit(None)
-    for endpoint in BODY_SCHEMAS:
-        out = F.when(F.col("endpoint") == endpoint, F.to_json(_list_of(endpoint))).otherwise(out)
-    return out
+def _document(text: Column, endpoint: str) -> Column:
+    """A list element as a document; null for elements that are no JSON objects."""
+    return F.when(text.startswith("{"), F.from_json(text, BODY_LISTS[endpoint][1]))
 
 
 def _is_json(body: Column) -> Column:
@@ -76,9 +77,13 @@ def _is_json(body: Column) -> Column:
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Each response with ``reason`` (null when usable), ``entries`` and ``null_entries``."""
+    """Each response with ``reason`` (null when usable), ``listed``, ``entries`` and ``null_entries``.
+
+    ``listed`` holds the texts of the list's elements, whatever they are, so
+    that a body is read once and later steps go on from its elements.
+    """
     valid, is_object = _is_json(F.col("body")), F.col("body").rlike(r"^\s*\{")
-    listed = F.from_json(_expected_list(), "array<string>")
+    responses, listed = responses.withColumn("listed", _expected_list()), F.col("listed")
     reason = (
         F.when(F.col("status") != 200, F.lit("status"))
         .when(F.col("body").isNull() | ~valid, F.lit("unparsable"))
@@ -108,7 +113,7 @@ def usable_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     return (
         classify_responses(responses.filter(F.col("endpoint") == endpoint))
         .withColumn("usable", F.col("reason").isNull())
-        .select("response_id", "request_key", "fetched_at", "body", "usable")
+        .select("response_id", "request_key", "fetched_at", "listed", "usable")
     )
 
 
@@ -121,26 +126,23 @@ def latest_per_request(responses: DataFrame, endpoint: str, among_kept: bool = F
     if among_kept:
         rows = rows.filter("usable")
     latest = rows.groupBy("request_key").agg(
-        F.max(F.struct("fetched_at", "response_id", "usable", "body")).alias("r")
-    )
-    return latest.filter("r.usable").select(
-        "request_key", "r.fetched_at", "r.response_id", F.col("r.body").alias("body")
+        F.max(F.struct("fetched_at", "response_id", "usable", "listed")).alias("r")
     )
+    return latest.filter("r.usable").select("request_key", "r.fetched_at", "r.response_id", "r.listed")
 
 
 def resolve_artist(seeds: DataFrame, responses: DataFrame) -> DataFrame:
     """Each seed row with the first artist hit of its latest usable search response."""
     landed = usable_responses(responses, "search").groupBy("request_key").agg(
-        F.max(F.struct("fetched_at", "response_id", "usable", "body")).alias("r")
+        F.max(F.struct("fetched_at", "response_id", "usable", "listed")).alias("r")
     )
-    items = F.from_json(F.col("r.body"), BODY_SCHEMAS["search"][0]).getField("artists").getField("items")
-    first = F.get(items, 0)
+    first = _document(F.get("r.listed", 0), "search")
     resolved = landed.select(
         F.col("request_key").alias("name"),
         F.col("r.usable").alias("usable"),
         F.when(F.col("r.usable"), first.getField("id")).alias("artist_id"),
         F.when(F.col("r.usable"), first.getField("name")).alias("artist_name"),
-        F.when(F.col("r.usable"), F.size(items)).alias("hits"),
+        F.when(F.col("r.usable"), F.size("r.listed")).alias("hits"),
         F.when(F.col("r.usable"), first).alias("artist_doc"),
         F.col("r.fetched_at").alias("fetched_at"),
         F.lit(True).alias("answered"),
@@ -149,7 +151,12 @@ def resolve_artist(seeds: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def unresolved_seeds(seeds: DataFrame, responses: DataFrame) -> DataFrame:
-    r = resolve_artist(seeds, responses).filter(F.col("artist_id").isNull())
+    return without_artist(resolve_artist(seeds, responses))
+
+
+def without_artist(resolved: DataFrame) -> DataFrame:
+    """``(pos, name, reason)`` of the seeds that resolve to no artist."""
+    r = resolved.filter(F.col("artist_id").isNull())
     reason = (
         F.when(F.col("answered").isNull(), F.lit("no_response"))
         .when(~F.col("usable"), F.lit("rejected"))
@@ -159,11 +166,10 @@ def unresolved_seeds(seeds: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def _listing(responses: DataFrame, endpoint: str, key: str, item: str, limit: int) -> DataFrame:
-    latest = latest_per_request(responses, endpoint)
-    items = F.from_json(F.col("body"), BODY_SCHEMAS[endpoint][0]).getField("items")
-    return latest.select(
-        F.col("request_key").alias(key), F.posexplode(F.slice(items, 1, limit)).alias("p", "item")
-    ).select(key, (F.col("p") + 1).cast("int").alias("position"), F.col("item.id").alias(item))
+    listed = latest_per_request(responses, endpoint).select(
+        F.col("request_key").alias(key), F.posexplode(F.slice("listed", 1, limit)).alias("p", "item")
+    )
+    return listed.select(key, (F.col("p") + 1).cast("int").alias("position"), _document(F.col("item"), endpoint).getField("id").alias(item))
 
 
 def artist_album_ids(responses: DataFrame, limit: int = 20) -> DataFrame:
@@ -194,17 +200,13 @@ def chunk_ids(listing: DataFrame, size: int = 20, key: str = "artist_id", item:
 
 def _documents(responses: DataFrame, endpoint: str, among_kept: bool, latest_only: bool = True) -> DataFrame:
     """Elements of each usable ``endpoint`` response's list, with the landing's time and id."""
-    schema, path = BODY_SCHEMAS[endpoint]
     if latest_only:
         landed = latest_per_request(responses, endpoint, among_kept=among_kept)
     else:
-        landed = usable_responses(responses, endpoint).filter("usable").select("request_key", "fetched_at", "response_id", "body")
-    col = F.from_json(F.col("body"), schema)
-    for part in path:
-        col = col.getField(part)
-    return landed.select(
-        "request_key", "fetched_at", "response_id", F.posexplode(col).alias("slot", "doc")
-    ).filter(F.col("doc").isNotNull())
+        landed = usable_responses(responses, endpoint).filter("usable").select("request_key", "fetched_at", "response_id", "listed")
+    elements = landed.select("request_key", "fetched_at", "response_id", F.posexplode("listed").alias("slot", "text"))
+    found = elements.select("request_key", "fetched_at", "response_id", "slot", _document(F.col("text"), endpoint).alias("doc"))
+    return found.filter(F.col("doc").isNotNull())
 
 
 def album_documents(responses: DataFrame) -> DataFrame:
@@ -272,62 +274,55 @@ def shape_features(responses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- catalogue walk
 
 
-def _latest_usable_docs(responses: DataFrame, endpoint: str) -> DataFrame:
-    """Distinct document ids of the latest-per-request usable responses of ``endpoint``."""
-    return _documents(responses, endpoint, among_kept=False)
+def requested(responses: DataFrame, endpoint: str, keys: DataFrame) -> DataFrame:
+    """Landings of ``endpoint`` that asked for one of ``keys``, picked by their request alone, before any body is read."""
+    rows, wanted = responses.filter(F.col("endpoint") == endpoint), keys.select(F.col(keys.columns[0]).alias("key")).distinct()
+    if endpoint in ("albums", "tracks", "audio_features"):  # several ids in one request
+        asked = rows.select("response_id", F.explode(F.split("request_key", ",")).alias("key")).join(wanted, "key", "left_semi")
+        return rows.join(asked.select("response_id").distinct(), "response_id", "left_semi")
+    return rows.join(wanted, rows["request_key"] == wanted["key"], "left_semi")
+
+
+def _newest_documents(responses: DataFrame, endpoint: str, ids: DataFrame, name: str) -> DataFrame:
+    """``(<name>_id, <name>_doc, <name>_fetched_at)``: of every wanted id the newest document, among each request's latest landing."""
+    docs = _documents(requested(responses, endpoint, ids), endpoint, among_kept=False)
+    newest = docs.groupBy(F.col("doc.id").alias("id")).agg(F.max(F.struct("fetched_at", "response_id", "slot", "doc")).alias("b"))
+    return newest.filter("id is not null").select(
+        F.col("id").alias(ids.columns[0]), F.col("b.doc").alias(f"{name}_doc"), F.col("b.fetched_at").alias(f"{name}_fetched_at")
+    )
 
 
-def expand_catalog(seeds: DataFrame, responses: DataFrame, albums_per_artist: int = 20, tracks_per_album: int = 30) -> dict[str, DataFrame]:
+def expand_catalog(
+    seeds: DataFrame, responses: DataFrame, folder: str, albums_per_artist: int = 20, tracks_per_album: int = 30
+) -> dict[str, DataFrame]:
     """Walk seeds through the landed responses.
 
     Returns ``resolved`` (each seed with its artist or null), and per entity the
     produced documents with ``seed_pos`` and ``parent_id``: ``artists``,
     ``albums`` (stamped with the crawled artist), ``tracks`` (first credit and
     nested album) and ``features``. Repeats reached from different seeds are kept.
+
+    Each step is written under ``folder`` and read again by the next, which
+    decodes only the responses that the ids found so far had asked for.
     """
-    resolved = resolve_artist(seeds, responses)
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        return write_and_reload(df.sparkSession, df, layer_path(folder, "walk", name))
+
+    resolved = stored("seeds", resolve_artist(seeds, requested(responses, "search", seeds.select("name"))))
     artists = resolved.filter(F.col("artist_id").isNotNull()).select(
         F.col("pos").alias("seed_pos"), "artist_id", "artist_doc", "fetched_at"
     )
-    listed_albums = _listing(responses, "artist_albums", "artist_id", "album_id", albums_per_artist)
-    album_docs = (
-        _latest_usable_docs(responses, "albums")
-        .select(F.col("doc.id").alias("album_id"), "doc", "fetched_at", "response_id", "slot")
-        .filter(F.col("album_id").isNotNull())
-        .groupBy("album_id")
-        .agg(F.max(F.struct("fetched_at", "response_id", "slot", "doc")).alias("b"))
-        .select("album_id", F.col("b.doc").alias("album_doc"), F.col("b.fetched_at").alias("album_fetched_at"))
-    )
-    albums = (
-        artists.select("seed_pos", "artist_id")
-        .join(listed_albums, "artist_id")
-        .join(album_docs, "album_id")
-        .select("seed_pos", "artist_id", "album_id", "position", "album_doc", "album_fetched_at")
-    )
-    listed_tracks = _listing(responses, "album_tracks", "album_id", "track_id", tracks_per_album)
-    track_docs = (
-        _latest_usable_docs(responses, "tracks")
-        .select(F.col("doc.id").alias("track_id"), "doc", "fetched_at", "response_id", "slot")
-        .filter(F.col("track_id").isNotNull())
-        .groupBy("track_id")
-        .agg(F.max(F.struct("fetched_at", "response_id", "slot", "doc")).alias("b"))
-        .select("track_id", F.col("b.doc").alias("track_doc"), F.col("b.fetched_at").alias("track_fetched_at"))
-    )
-    tracks = (
-        albums.select("seed_pos", "album_id")
-        .join(listed_tracks, "album_id")
-        .join(track_docs, "track_id")
-        .select("seed_pos", "album_id", "track_id", "position", "track_doc", "track_fetched_at")
-    )
-    feature_docs = (
-        _latest_usable_docs(responses, "audio_features")
-        .select(F.col("doc.id").alias("track_id"), "doc", "fetched_at", "response_id", "slot")
-        .filter(F.col("track_id").isNotNull())
-        .groupBy("track_id")
-        .agg(F.max(F.struct("fetched_at", "response_id", "slot", "doc")).alias("b"))
-        .select("track_id", F.col("b.doc").alias("feature_doc"), F.col("b.fetched_at").alias("feature_fetched_at"))
-    )
-    features = tracks.select("seed_pos", "track_id").join(feature_docs, "track_id")
+    found = requested(responses, "artist_albums", artists.select("artist_id"))
+    listed = stored("listed_albums", artists.select("seed_pos", "artist_id").join(_listing(found, "artist_albums", "artist_id", "album_id", albums_per_artist), "artist_id"))
+    albums = stored("albums", listed.join(_newest_documents(responses, "albums", listed.select("album_id"), "album"), "album_id"))
+
+    found = requested(responses, "album_tracks", albums.select("album_id"))
+    listed = stored("listed_tracks", albums.select("seed_pos", "album_id").join(_listing(found, "album_tracks", "album_id", "track_id", tracks_per_album), "album_id"))
+    tracks = stored("tracks", listed.join(_newest_documents(responses, "tracks", listed.select("track_id"), "track"), "track_id"))
+
+    ids = tracks.select("seed_pos", "track_id")
+    features = stored("features", ids.join(_newest_documents(responses, "audio_features", ids.select("track_id"), "feature"), "track_id"))
     return {"resolved": resolved, "artists": artists, "albums": albums, "tracks": tracks, "features": features}
 
 
@@ -341,16 +336,16 @@ def catalog_walk_rows(walk: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def raw_documents(walk: dict[str, DataFrame], batch: str) -> dict[str, DataFrame]:
+def raw_documents(walk: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The walk's documents in the raw collection schemas, with deterministic store ids.
 
-    ``_id`` is derived from the batch name, the entity, the seed and the
-    document's place in the walk, so writing the same batch again produces the
-    same rows; ``crawled_at`` is the landing time of the response it came from.
+    ``_id`` is derived from the entity, the seed and the document's place in
+    the walk, so ingesting the same seed again produces the same rows;
+    ``crawled_at`` is the landing time of the response it came from.
     """
 
     def store_id(*parts: Column) -> Column:
-        return F.substring(F.sha2(F.concat_ws("|", F.lit(batch), *[p.cast("string") for p in parts]), 256), 1, 22)
+        return F.substring(F.sha2(F.concat_ws("|", *[p.cast("string") for p in parts]), 256), 1, 22)
 
     artist_fields = [F.col(f"artist_doc.{f}").alias(f) for f in ARTIST_DOCUMENT.fieldNames()]
     artists = walk["artists"].select(
@@ -429,6 +424,9 @@ def seed_range(seeds: DataFrame, start: int, stop: int) -> DataFrame:
     return seeds.filter((F.col("pos") >= start) & (F.col("pos") < stop))
 
 
+BATCH_REPORT = "pos bigint, name string, artist_id string, album_docs bigint, track_docs bigint, feature_docs bigint"
+
+
 def batch_report(spark: SparkSession, batch_seeds: DataFrame, walk: dict[str, DataFrame]) -> DataFrame:
     """Per batch seed: pos, name, artist_id and the albums, tracks and features appended for it."""
 

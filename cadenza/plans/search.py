@@ -17,7 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.columns import contains_pattern, name_contains, normalize_term
+from cadenza.functions.columns import contains_pattern, name_contains, normalize_term, search_term
 from cadenza.operators.aggregate import joined_sorted
 from cadenza.plans.layers import CATALOG_CTES_SQL
 
@@ -144,8 +144,8 @@ def resolve_track_name(search: DataFrame, names: Sequence[str] | DataFrame) -> D
 
 
 def _duck_like(term: str, literal: bool) -> str:
-    pattern = contains_pattern(normalize_term(term), literal).replace("'", "''")
-    return f"lower({{col}}) LIKE '{pattern}' ESCAPE '\\'"
+    pattern = contains_pattern(search_term(term), literal).replace("'", "''")
+    return f"translate(lower({{col}}), 'ς', 'σ') LIKE '{pattern}' ESCAPE '\\'"
 
 
 def search_tracks_sql(term: str, literal: bool = False) -> str:

@@ -12,12 +12,13 @@ from cadenza.sources.documents import RawCatalog
 
 
 def genre_trends_by_crawl_month(tracks: DataFrame, genres: DataFrame) -> DataFrame:
-    """Distinct tracks and their mean popularity for each genre and month of crawl.
+    """Distinct tracks and their mean popularity for each genre and UTC month of crawl.
 
     Within a month a track counts once, by its latest raw document. ``genres``
     is the gold bridge of artists and genres.
     """
-    month = F.trunc(F.col("crawled_at").cast("date"), "month")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("crawled_at") / 86400).cast("int"))  # in UTC, whatever the session's zone
+    month = F.trunc(day, "month")
     latest = (
         tracks.filter("id is not null")
         .groupBy("id", month.alias("month"))
