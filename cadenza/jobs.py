@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cadenza.plans import analytics, graph, history, incremental, ingest, layers, profile, quality, refresh, search, similarity, upkeep, views
 from cadenza.schemas import COLLECTIONS, RAW_TABLE_NAMES
 from cadenza.sources import html
-from cadenza.sources.documents import RawCatalog, read_table
+from cadenza.sources.documents import RawCatalog, read_collection, read_table
 from cadenza.sources.sinks import append_parquet, layer_path, overwrite_parquet, read_if_stored, write_and_reload
 from cadenza.streaming import crawl
 from cadenza.workspace import run_folder
@@ -169,10 +169,10 @@ FROM artist_genres ag GROUP BY ag.ArtistGenre
 """
 
 
-def sql_over_views(spark: SparkSession, source_dir: str, text: str = SQL_OVER_VIEWS_TEXT) -> DataFrame:
-    """Publish the views, then run a user's SQL text against them."""
+def sql_over_views(spark: SparkSession, source_dir: str, text: str = SQL_OVER_VIEWS_TEXT, args: dict | list | None = None) -> DataFrame:
+    """Publish the views, then run a user's SQL text against them, with ``args`` bound to its parameters."""
     publish_views(spark, source_dir)
-    return views.run_sql(spark, text)
+    return views.run_sql(spark, text, args)
 
 
 # ---------------------------------------------------------------- search
@@ -249,6 +249,11 @@ def approx_similar_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
     return similarity.approx_similar_tracks(_stored_zvectors(spark, source_dir, "approx_similar_tracks"))
 
 
+def track_clusters(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """Every track's cluster of similar tracks, as a basis for playlists, and its distance from the cluster's centre."""
+    return similarity.track_clusters(_stored_zvectors(spark, source_dir, "track_clusters"), k)
+
+
 def recommend_tracks(spark: SparkSession, source_dir: str, name: str | None = None, n: int = 5) -> DataFrame:
     """Tracks similar to ``name``; by default the name of the top hit of the default track search."""
     stored, vectors, _ = _stored_vectors(spark, source_dir, "recommend_tracks")
@@ -303,6 +308,11 @@ def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.correlation_matrix(views.features_with_popularity(g["features"], g["tracks"]))
 
 
+def popularity_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return profile.popularity_drivers(views.features_with_popularity(g["features"], g["tracks"]))
+
+
 # ---------------------------------------------------------------- analytics
 
 def artist_catalog_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -550,11 +560,46 @@ def ingest_next_batch(spark: SparkSession, seeds: DataFrame, responses: DataFram
     report = write_and_reload(
         spark, _ingest_range(spark, seeds, responses, cursor, stop, layer_path(folder, "raw", "")), layer_path(folder, "ingest", f"report-{cursor}-{stop}")
     )
-    line = spark.range(1).select(F.lit(stop).cast("bigint").alias("next_pos"), F.current_timestamp().alias("committed_at"))
-    append_parquet(line, log_path)
+    append_parquet(_cursor_line(spark, stop), log_path)
     return report
 
 
+def crawl_to_search(spark: SparkSession, source_dir: str, size: int = 5, root: str | None = None) -> DataFrame:
+    """The search table of everything the seeds' landed responses hold, from nothing to the last layer.
+
+    Seeds are ingested ``size`` at a time: each run appends its documents to the
+    four raw collections under ``root`` and then its cursor line, so a job that
+    was stopped goes on after the last whole run. All seeds still to come are
+    walked together first; the runs only write what the walk found for them.
+    Then every layer is rebuilt from the raw collections.
+    """
+    folder = root or run_folder(spark, "crawl_to_search")
+    return ingest_all(spark, _seeds(spark, source_dir), _responses(spark, source_dir), folder, size)
+
+
+def ingest_all(spark: SparkSession, seeds: DataFrame, responses: DataFrame, folder: str, size: int) -> DataFrame:
+    """:func:`crawl_to_search` over given tables."""
+    if size < 1:
+        raise ValueError("size must be positive")
+    log_path, raw_root = layer_path(folder, "ingest", "cursor"), layer_path(folder, "raw", "")
+    log, seed_count = read_if_stored(spark, log_path), seeds.count()
+    cursor = 0 if log is None else ingest.current_cursor(log).first()["cursor"]
+    if log is None or cursor < seed_count:
+        walk = ingest.expand_catalog(ingest.seed_range(seeds, cursor, seed_count), responses, run_folder(spark, "crawl_to_search_walk"))
+        overwrite_parquet(ingest.without_artist(walk["resolved"]), layer_path(folder, "ingest", f"unresolved_seeds/from={cursor}"))
+        for start in range(cursor, max(seed_count, 1), size):
+            stop = min(start + size, seed_count)
+            _append_documents(walk, start, stop, raw_root)
+            append_parquet(_cursor_line(spark, stop), log_path)
+    raw = RawCatalog(**{c: read_collection(spark, layer_path(folder, "raw", RAW_TABLE_NAMES[c]), c) for c in COLLECTIONS})
+    refresh.full_refresh(spark, raw, folder)
+    return refresh.GoldTables(spark, folder).search
+
+
+def _cursor_line(spark: SparkSession, stop: int) -> DataFrame:
+    return spark.range(1).select(F.lit(stop).cast("bigint").alias("next_pos"), F.current_timestamp().alias("committed_at"))
+
+
 def ingest_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.ingest_progress(read_table(spark, source_dir, "ingest_cursor"), _seeds(spark, source_dir))
 

@@ -1,17 +1,19 @@
 """Table profiles: null counts, repeated rows, column overviews and feature correlations.
 
 Every profile reads each table once: all per-column counts of a table come
-from a single aggregate, and the pairwise correlations of fourteen columns
-come from one aggregate over the pairs.
+from a single aggregate, and correlations and regressions from one pass that
+leaves a few sums for each task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.operators.moments import column_moments
 from cadenza.schemas import CORRELATION_COLUMNS, DOCUMENT_SCHEMAS
 
 
@@ -103,37 +105,51 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUM
 
     NaN counts as missing. ``r`` is null when fewer than two complete rows
     exist or either column is constant over them; ``r(a, a)`` is 1 or null.
-    Each row is unfolded into one ``(pair, x, y)`` entry per unordered pair and
-    a grouped aggregate of three regression sums runs per pair; Spark combines
-    it map-side, so only one partial row per pair and task is shuffled.
     """
-    clean = df.select(
-        *[F.when(F.isnan(F.col(c).cast("double")), None).otherwise(F.col(c).cast("double")).alias(c) for c in columns]
-    )
-    entries = [
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("x"), F.col(b).alias("y"))
-        for i, a in enumerate(columns)
-        for b in columns[i:]
+    width = len(columns)
+    n, mean_a, mean_b, s_aa, s_bb, s_ab = np.zeros((6, width, width))
+    for part in column_moments(df, columns):
+        own = np.ix_(part.columns, part.columns)
+        a, b = np.broadcast_arrays(part.mean[:, None], part.mean[None, :])
+        variance = np.diag(part.products)
+        before, total = n[own], n[own] + part.n
+        delta_a, delta_b, share = a - mean_a[own], b - mean_b[own], before * part.n / total
+        s_aa[own] += variance[:, None] + share * delta_a**2
+        s_bb[own] += variance[None, :] + share * delta_b**2
+        s_ab[own] += part.products + share * delta_a * delta_b
+        # The first part's mean is taken as it is, so that a constant column stays exactly constant.
+        mean_a[own] = np.where(before == 0, a, mean_a[own] + delta_a * part.n / total)
+        mean_b[own] = np.where(before == 0, b, mean_b[own] + delta_b * part.n / total)
+        n[own] = total
+    varied = (s_aa > 0) & (s_bb > 0)
+    r = s_ab / np.sqrt(np.where(varied, s_aa * s_bb, 1))
+    rows = [
+        (a, b, (1.0 if i == j else float(r[i, j])) if varied[i, j] else None) for i, a in enumerate(columns) for j, b in enumerate(columns)
     ]
-    sums = (
-        clean.select(F.explode(F.array(*entries)).alias("e"))
-        .select("e.*")
-        .groupBy("col_a", "col_b")
-        .agg(
-            F.regr_sxy("y", "x").alias("sxy"),
-            F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_syy("y", "x").alias("syy"),
-        )
-    )
-    r = (
-        F.when(F.col("col_a") == F.col("col_b"), F.when(F.col("sxx") > 0, F.lit(1.0)))
-        .when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    )
-    upper = sums.select("col_a", "col_b", r.alias("r"))
-    lower = upper.filter(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r"
-    )
-    return upper.unionByName(lower)
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
+
+
+def popularity_drivers(df: DataFrame, target: str = "track_popularity") -> DataFrame:
+    """How ``target`` changes with each audio feature while all others stay equal: ``(feature, coefficient, r2, n)``.
+
+    Least squares over the rows in which every value is known, with the features
+    standardised; of equally good solutions the one with the smallest
+    coefficients, so constant features get 0 and features that follow from each
+    other share their effect. ``r2`` is null if ``target`` is constant.
+    """
+    features = [c for c in CORRELATION_COLUMNS if c != target]
+    whole = [m for m in column_moments(df, [*features, target]) if len(m.columns) == len(features) + 1]
+    kind = "feature string, coefficient double, r2 double, n bigint"
+    if not whole:
+        return df.sparkSession.createDataFrame([(f, None, None, 0) for f in features], kind)
+    covariance = whole[0].products / whole[0].n
+    spread = np.sqrt(np.diag(covariance)[:-1])
+    scale = np.where(spread > 0, 1 / np.where(spread > 0, spread, 1), 0)
+    with_target = scale * covariance[:-1, -1]
+    coefficients = np.linalg.pinv(scale[:, None] * covariance[:-1, :-1] * scale, rcond=1e-12, hermitian=True) @ with_target
+    variance = covariance[-1, -1]
+    r2 = float(coefficients @ with_target / variance) if variance > 0 else None
+    return df.sparkSession.createDataFrame([(f, float(c), r2, whole[0].n) for f, c in zip(features, coefficients)], kind)
 
 
 def declared_columns(collection: str) -> list[str]:
