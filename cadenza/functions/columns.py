@@ -52,10 +52,20 @@ def lower_text(column: Column) -> Column:
     return F.lower(F.translate(column, "İΣ", "iσ"))
 
 
+def strip_text(column: Column) -> Column:
+    """Text without outer white space of any kind."""
+    return F.regexp_replace(column, _OUTER_SPACE, "")
+
+
+def search_text(column: Column) -> Column:
+    """Lower case for searches, in which the sigma that ends a word is like any other."""
+    return F.translate(lower_text(column), "ς", "σ")
+
+
 def normalize_text(column: str | Column) -> Column:
     """Column form of :func:`normalize_term`."""
     col = F.col(column) if isinstance(column, str) else column
-    return lower_text(F.regexp_replace(col, _OUTER_SPACE, ""))
+    return lower_text(strip_text(col))
 
 
 def contains_pattern(term: str, literal: bool = False) -> str:
@@ -74,7 +84,7 @@ def contains_pattern(term: str, literal: bool = False) -> str:
 def name_contains(column: str, term: str, literal: bool = False) -> Column:
     """Rows whose lower-cased ``column`` contains the normalised ``term``; null never matches."""
     pattern = contains_pattern(search_term(term), literal)
-    return F.translate(lower_text(F.col(column)), "ς", "σ").like(pattern)
+    return search_text(F.col(column)).like(pattern)
 
 
 def left_to_right_dot(a: Sequence[Column], b: Sequence[Column]) -> Column:

@@ -7,10 +7,13 @@ and returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.plans import analytics, graph, history, incremental, ingest, layers, profile, quality, refresh, search, similarity, upkeep, views
+from cadenza.plans import analytics, genres, graph, history, incremental, ingest, layers, matching, profile, quality, refresh, search, similarity, upkeep, views
 from cadenza.schemas import COLLECTIONS, RAW_TABLE_NAMES
 from cadenza.sources import html
 from cadenza.sources.documents import RawCatalog, read_collection, read_table
@@ -272,6 +275,13 @@ def search_and_recommend(spark: SparkSession, source_dir: str, term: str = searc
 
 # ---------------------------------------------------------------- profiles
 
+def suggest_genres(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Up to three genres for each artist without any, from the artists that sound most like them."""
+    raw = _raw(spark, source_dir)
+    g, folder = gold_frames(raw), run_folder(spark, "suggest_genres")
+    return genres.suggest_genres(g["tracks"], g["features"], g["genres"], raw.artists, folder, k)
+
+
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return profile.null_counts({c: raw.bronze(c) for c in COLLECTIONS})
@@ -415,6 +425,11 @@ def artist_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.merge_artist_history(stored, earlier, docs.filter(F.col("crawled_at") >= cutoff_day))
 
 
+def catalogue_as_of(spark: SparkSession, source_dir: str, moments: Sequence[datetime] | None = None) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    return history.catalogue_as_of(raw.tracks, raw.albums, raw.artists, moments)
+
+
 def upsert_current_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the artist documents into the current-artist table one crawl month at a time, newest month first."""
     docs = _raw(spark, source_dir).artists
@@ -471,6 +486,12 @@ def unresolved_seeds(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.unresolved_seeds(_seeds(spark, source_dir), _responses(spark, source_dir))
 
 
+def match_unresolved_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored artist that each unresolved seed most probably means, despite typing errors."""
+    unresolved = unresolved_seeds(spark, source_dir)
+    return matching.match_names(unresolved, latest_artists(spark, source_dir), run_folder(spark, "match_unresolved_names"))
+
+
 def artist_album_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.artist_album_ids(_responses(spark, source_dir))
 

@@ -8,7 +8,10 @@ task, and a late row (older ``crawled_at``) can never replace a newer one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import first_element
@@ -118,8 +121,92 @@ def merge_artist_history(stored: DataFrame, stored_docs: DataFrame, new_docs: Da
     return stored.join(touched, "id", "left_anti").unionByName(artist_history(rows))
 
 
+def month_starts(docs: DataFrame) -> list[datetime]:
+    """00:00 UTC on the first of each month after the earliest crawl and not after the latest."""
+    first, last = docs.agg(F.unix_seconds(F.min("crawled_at")), F.unix_micros(F.max("crawled_at"))).first()
+    found: list[datetime] = []
+    if first is not None:
+        month = datetime.fromtimestamp(first, timezone.utc).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+        while (month := (month + timedelta(days=32)).replace(day=1)).timestamp() * 1_000_000 <= last:
+            found.append(month)
+    return found
+
+
+def versions_at(docs: DataFrame, moments: Sequence[datetime], *fields: Column) -> DataFrame:
+    """``(moment, id, *fields)``: for each moment, by its number, the newest document of every id crawled by then.
+
+    A document first counts at the first moment that is not before its crawl.
+    The newest of each id and such moment then holds until the next one, so
+    no document is copied to moments at which a newer one is known.
+    """
+    times = F.array(*(F.lit(round(m.timestamp() * 1_000_000)) for m in moments))
+    from_moment = F.size(F.filter(times, lambda m: m < F.unix_micros("crawled_at")))
+    rows = docs.filter("id is not null").select("id", from_moment.alias("since"), F.struct("crawled_at", "_id", *fields).alias("row"))
+    newest = rows.filter(F.col("since") < len(moments)).groupBy("id", "since").agg(F.max("row").alias("row"))
+    until = F.lead("since", 1, len(moments)).over(Window.partitionBy("id").orderBy("since"))
+    spans = newest.select("id", "row.*", F.sequence("since", until - 1).alias("moments")).drop("crawled_at", "_id")
+    return spans.withColumn("moment", F.explode("moments")).drop("moments")
+
+
+def catalogue_as_of(tracks: DataFrame, albums: DataFrame, artists: DataFrame, moments: Sequence[datetime] | None = None) -> DataFrame:
+    """Every track as it was known at each of ``moments``, with what was then known of its album and artist.
+
+    The tables hold raw documents. By default the moments are the starts of the
+    months that the track documents span.
+    """
+    moments = sorted(set(month_starts(tracks) if moments is None else moments))
+    track = versions_at(
+        tracks, moments, F.col("name").alias("track_name"), F.col("popularity").alias("track_popularity"), F.col("album_id"), F.col("artist_id")
+    )
+    album = versions_at(albums, moments, F.col("name").alias("album_name"), F.col("release_date"))
+    artist = versions_at(
+        artists,
+        moments,
+        F.col("name").alias("artist_name"),
+        F.col("popularity").alias("artist_popularity"),
+        F.col("followers.total").alias("followers"),
+        F.col("genres"),
+    )
+    times = F.array(*(F.lit(round(m.timestamp() * 1_000_000)) for m in moments)).cast("array<bigint>")
+    return (
+        track.withColumnRenamed("id", "track_id")
+        .join(album.withColumnRenamed("id", "album_id"), ["moment", "album_id"], "left")
+        .join(artist.withColumnRenamed("id", "artist_id"), ["moment", "artist_id"], "left")
+        .select(
+            F.timestamp_micros(F.get(times, F.col("moment"))).alias("as_of"),
+            "track_id",
+            "track_name",
+            "track_popularity",
+            "album_id",
+            "album_name",
+            "release_date",
+            "artist_id",
+            "artist_name",
+            "artist_popularity",
+            "followers",
+            "genres",
+        )
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+
+def _newest_by_moment(table: str) -> str:
+    return f"""SELECT m, d.* FROM moments JOIN {table} d ON d.crawled_at <= m WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY m, id ORDER BY crawled_at DESC, _id DESC) = 1"""
+
+
+CATALOGUE_AS_OF_SQL = f"""
+WITH span AS (SELECT min(crawled_at) AS first, max(crawled_at) AS last FROM track_docs),
+months AS (SELECT unnest(generate_series(date_trunc('month', first), last, INTERVAL 1 MONTH)) AS m FROM span),
+moments AS (SELECT m FROM months, span WHERE m > first),
+t AS ({_newest_by_moment("track_docs")}), al AS ({_newest_by_moment("album_docs")}), ar AS ({_newest_by_moment("artist_docs")})
+SELECT t.m AS as_of, t.id AS track_id, t.name AS track_name, t.popularity AS track_popularity, t.album_id, al.name AS album_name,
+       al.release_date, t.artist_id, ar.name AS artist_name, ar.popularity AS artist_popularity, ar.followers.total AS followers, ar.genres
+FROM t LEFT JOIN al ON al.m = t.m AND al.id = t.album_id LEFT JOIN ar ON ar.m = t.m AND ar.id = t.artist_id
+"""
+
 LATEST_ARTISTS_SQL = """
 SELECT id, name, followers.total AS followers, popularity, genres, images[1].url AS image_url, crawled_at
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY crawled_at DESC, _id DESC) AS rn
