@@ -211,7 +211,8 @@ def benchmark_hits(benchmark: DataFrame, text: str = "text", window: int = 13) -
         kinds = [("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64())), ("spans", pa.list_(span))]
         return pa.array(search_shard(texts.to_pylist(), phrases), pa.struct(kinds))
 
-    return search(text_or_empty(text).cast("binary"))
+    # Called nondeterministic, it is computed once however often a plan uses what it finds.
+    return search.asNondeterministic()(text_or_empty(text).cast("binary"))
 
 
 def is_contaminated(hits: str, one_word_in: int = 20) -> Column:
