@@ -27,6 +27,11 @@ def release_year(column: str | Column) -> Column:
     return F.substring(col, 1, 4)
 
 
+def utc_day(time: str) -> Column:
+    """The UTC calendar day of a time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(time)) / 86400).cast("int"))
+
+
 # Outer white space of any kind (Unicode-aware), which Spark's trim() would keep except spaces.
 _OUTER_SPACE = r"(?U)^\s+|\s+$"
 

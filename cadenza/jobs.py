@@ -8,7 +8,7 @@ and returns its result as a DataFrame.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -292,16 +292,17 @@ def duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _profiled_tables(spark: SparkSession, source_dir: str, job: str) -> dict[str, DataFrame]:
-    root = run_folder(spark, job)
-    refresh.full_refresh(spark, _raw(spark, source_dir), root)
-    stored = refresh.GoldTables(spark, root)
+    """The gold tables and the search table, stored; no other layer is written for a profile."""
+    folder = run_folder(spark, job)
+    g = {n: write_and_reload(spark, df, layer_path(folder, "gold", n)) for n, df in gold_frames(_raw(spark, source_dir)).items()}
+    rows = layers.search_rows(g["tracks"], g["albums"], g["artists"], g["features"], g["genres"])
     return {
-        "gold_artists": stored.artists,
-        "gold_genres": stored.genres,
-        "gold_albums": stored.albums,
-        "gold_tracks": stored.tracks,
-        "gold_track_features": stored.features,
-        "search_table": stored.search,
+        "gold_artists": g["artists"],
+        "gold_genres": g["genres"],
+        "gold_albums": g["albums"],
+        "gold_tracks": g["tracks"],
+        "gold_track_features": g["features"],
+        "search_table": write_and_reload(spark, rows, layer_path(folder, "warehouse", "search_table")),
     }
 
 
@@ -649,6 +650,20 @@ def stale_documents(spark: SparkSession, source_dir: str, days: int = 30) -> Dat
     return upkeep.stale_documents(_raw(spark, source_dir), days)
 
 
+def lost_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents of ingested seeds that a failed insert lost, since the cursor moved on all the same."""
+    cursor = ingest.current_cursor(read_table(spark, source_dir, "ingest_cursor")).first()["cursor"]
+    ingested = ingest.seed_range(_seeds(spark, source_dir), 0, cursor)
+    walk = ingest.expand_catalog(ingested, _responses(spark, source_dir), run_folder(spark, "lost_documents"))
+    return upkeep.lost_documents(ingest.catalog_walk_rows(walk), _raw(spark, source_dir))
+
+
+def reach_between_days(spark: SparkSession, source_dir: str, ranges: Sequence[tuple[date, date]] | None = None) -> DataFrame:
+    """Store a sketch for each collection and day, then answer every range from the stored sketches."""
+    reach = _store(spark, "reach_between_days", "daily_reach", upkeep.daily_reach(_raw(spark, source_dir)))
+    return upkeep.reach_between_days(reach, upkeep.month_ranges(reach) if ranges is None else ranges)
+
+
 def unsearchable_tracks(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
     return upkeep.unsearchable_tracks(gold_frames(raw), raw.get("artists"))

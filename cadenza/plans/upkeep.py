@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.functions.columns import utc_day
 from cadenza.schemas import COLLECTIONS
 from cadenza.sources.documents import RawCatalog
 
 
+#: Binary digits of a sketch's number of counters; 12 give estimates within about 1.6 % (one standard deviation).
+SKETCH_BITS = 12
+
+
 def genre_trends_by_crawl_month(tracks: DataFrame, genres: DataFrame) -> DataFrame:
     """Distinct tracks and their mean popularity for each genre and UTC month of crawl.
 
     Within a month a track counts once, by its latest raw document. ``genres``
     is the gold bridge of artists and genres.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("crawled_at") / 86400).cast("int"))  # in UTC, whatever the session's zone
-    month = F.trunc(day, "month")
+    month = F.trunc(utc_day("crawled_at"), "month")
     latest = (
         tracks.filter("id is not null")
         .groupBy("id", month.alias("month"))
@@ -68,6 +74,58 @@ def unsearchable_tracks(gold: dict[str, DataFrame], artists: DataFrame) -> DataF
     )
 
 
+def lost_documents(delivered: DataFrame, raw: RawCatalog) -> DataFrame:
+    """Documents that responses delivered for ingested seeds but that no collection holds.
+
+    ``delivered`` has a row ``(seed_pos, entity, doc_id)`` for each delivery. A
+    backfill from ``first_seed_pos`` on brings a lost document back.
+    """
+    found = delivered.filter("doc_id is not null").groupBy("entity", "doc_id").agg(
+        F.min("seed_pos").alias("first_seed_pos"), F.count_distinct("seed_pos").alias("seeds")
+    )
+    for collection in COLLECTIONS:
+        own = raw.get(collection).select(F.lit(collection.removesuffix("s")).alias("entity"), F.col("id").alias("doc_id"))
+        found = found.join(own, ["entity", "doc_id"], "left_anti")
+    return found
+
+
+def daily_reach(raw: RawCatalog) -> DataFrame:
+    """``(collection, day, ids)``: for each UTC day of crawl a sketch of the ids crawled, from which their number is estimated."""
+    days = [
+        raw.get(c).filter("id is not null").groupBy(F.lit(c).alias("collection"), utc_day("crawled_at").alias("day")).agg(
+            F.hll_sketch_agg("id", F.lit(SKETCH_BITS)).alias("ids")
+        )
+        for c in COLLECTIONS
+    ]
+    return reduce(DataFrame.unionByName, days)
+
+
+def merged_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored daily sketches with those of newly landed documents; late documents count on their own day, repeated ones once."""
+    return stored.unionByName(new).groupBy("collection", "day").agg(F.hll_union_agg("ids").alias("ids"))
+
+
+def month_ranges(reach: DataFrame) -> list[tuple[date, date]]:
+    """Every run of whole consecutive months from the first crawl to the last, as first and last days."""
+    first, last = reach.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return []
+    starts = [first.replace(day=1)]
+    while starts[-1] <= last:
+        starts.append((starts[-1] + timedelta(days=32)).replace(day=1))
+    return [(a, b - timedelta(days=1)) for i, a in enumerate(starts) for b in starts[i + 1 :]]
+
+
+def reach_between_days(reach: DataFrame, ranges: Sequence[tuple[date, date]]) -> DataFrame:
+    """About how many different ids each collection got in each range of days, from the daily sketches alone."""
+    wanted = reach.sparkSession.createDataFrame(list(ranges), "first_day date, last_day date").distinct()
+    wanted = wanted.withColumn("collection", F.explode(F.array(*map(F.lit, COLLECTIONS))))
+    days = wanted.withColumn("day", F.explode(F.sequence("first_day", "last_day"))).join(reach, ["collection", "day"])
+    keys = ["first_day", "last_day", "collection"]
+    found = days.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("ids_estimate"))
+    return wanted.join(found, keys, "left").fillna(0, ["ids_estimate"])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 GENRE_TRENDS_BY_CRAWL_MONTH_SQL = """
