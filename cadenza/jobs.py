@@ -403,6 +403,11 @@ def credit_components(spark: SparkSession, source_dir: str) -> DataFrame:
     return graph.credit_components(g["tracks"], g["albums"], run_folder(spark, "credit_components"))
 
 
+def artist_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_frames(_raw(spark, source_dir))
+    return graph.artist_influence(g["tracks"], g["albums"], run_folder(spark, "artist_influence"))
+
+
 # ---------------------------------------------------------------- history and quality
 
 def latest_artists(spark: SparkSession, source_dir: str) -> DataFrame:

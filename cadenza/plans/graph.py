@@ -80,3 +80,47 @@ def credit_components(tracks: DataFrame, albums: DataFrame, folder: str) -> Data
     return comps.join(sizes, "component").select(
         F.col("vertex").alias("artist_id"), F.col("component").alias("component_id"), "component_size"
     )
+
+
+def guest_links(tracks: DataFrame, albums: DataFrame) -> DataFrame:
+    """``(host, guest, weight)``: on how many different tracks of a host's albums another artist is credited first."""
+    credited = tracks.filter("track_id is not null and artist_id is not null").select("track_id", "album_id", F.col("artist_id").alias("guest"))
+    hosts = albums.filter("artist_id is not null").select("album_id", F.col("artist_id").alias("host")).distinct()
+    links = credited.join(hosts, "album_id").filter("host <> guest")
+    return links.select("host", "guest", "track_id").distinct().groupBy("host", "guest").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def artist_influence(tracks: DataFrame, albums: DataFrame, folder: str, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``(artist_id, influence)``: an artist counts for more when influential artists feature them as a guest.
+
+    Each host passes their influence on to their guests, by the number of
+    tracks; artists who host nobody pass it on to all alike. Influences sum to
+    1. Rounds end when none changes by more than ``tolerance`` of itself, which
+    leaves every value within ``tolerance / (1 - damping)`` of the exact one.
+    """
+    spark = tracks.sparkSession
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        return write_and_reload(spark, df, layer_path(folder, "influence", name))
+
+    links = stored("links", guest_links(tracks, albums))
+    totals = links.groupBy("host").agg(F.sum("weight").alias("total"))
+    shares = stored("shares", links.join(totals, "host").select("host", "guest", (F.col("weight") / F.col("total")).alias("share")))
+    everyone = links.select(F.col("host").alias("artist_id")).unionByName(links.select(F.col("guest").alias("artist_id"))).distinct()
+    artists = everyone.join(totals.select(F.col("host").alias("artist_id"), F.lit(True).alias("hosts")), "artist_id", "left")
+    artists = stored("artists", artists.fillna(False, ["hosts"]))
+    n = artists.count()
+    ranks = stored("round-0", artists.withColumn("influence", F.lit(1.0 / max(n, 1))))
+    for round_no in count(1):
+        passed_to_all = ranks.filter("not hosts").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).first()[0]
+        passed = ranks.join(shares, ranks["artist_id"] == shares["host"]).groupBy(F.col("guest").alias("artist_id")).agg(
+            F.sum(F.col("influence") * F.col("share")).alias("passed")
+        )
+        base = (1 - damping + damping * passed_to_all) / max(n, 1)
+        influence = F.lit(base) + damping * F.coalesce("passed", F.lit(0.0))
+        updated = ranks.withColumnRenamed("influence", "before").join(passed, "artist_id", "left").withColumn("influence", influence)
+        ranks = stored(f"round-{round_no}", updated.drop("passed"))
+        change = ranks.agg(F.max(F.abs(F.col("influence") - F.col("before")) / F.col("influence"))).first()[0]
+        ranks = ranks.drop("before")
+        if change is None or change <= tolerance:
+            return ranks.select("artist_id", "influence")
