@@ -31,7 +31,7 @@ COLUMNS = 16
 #: Spread the test allows the scaled distance; at this value it hardly ever gives up a true neighbour.
 SLACK = 2.1
 VECTORS_IN_PART = 8_192
-QUERIES_IN_PART = 1_024
+QUERIES_IN_PART = 16_384
 
 
 def usable(vector: Column) -> Column:
