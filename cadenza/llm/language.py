@@ -165,7 +165,8 @@ def train_language_models(labelled: DataFrame) -> LanguageModels:
 
     Every letter group that occurs is in its model. There are some ten thousand
     of them for an alphabetic language, and their number grows far more slowly
-    than the text.
+    than the text. The score is calibrated on a spread sample of
+    ``CALIBRATION_ROWS`` of the texts.
     """
     labelled = labelled.filter("text is not null and lang is not null").select("lang", "text")
 
@@ -202,7 +203,10 @@ def train_language_models(labelled: DataFrame) -> LanguageModels:
         counts[name] = groups[order], own["n"].to_numpy(np.int64)[order]
     models = LanguageModels(counts)
     if counts:
-        sample = labelled.limit(CALIBRATION_ROWS)
+        # The texts with the smallest hashes, so that all sources and languages have their share, however rows are stored.
+        by_hash = F.xxhash64("text")
+        last = labelled.select(by_hash.alias("h")).orderBy("h").limit(CALIBRATION_ROWS).agg(F.max("h")).first()[0]
+        sample = labelled.filter(by_hash <= F.lit(last)).limit(CALIBRATION_ROWS)
 
         @F.arrow_udf("struct<lang:string,margin:double>")
         def margins(texts: pa.Array) -> pa.Array:

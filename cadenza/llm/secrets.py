@@ -5,7 +5,8 @@ and long hexadecimal strings. Secrets of no known form are found by how badly a
 public byte-pair vocabulary fits them: ordinary words and names take few
 tokens, random strings take one for every one or two characters. A run of key
 characters is reported as ``random`` when it has at most ``max_ratio``
-characters a token, unless it is a known digest, a UUID or a number. Words
+characters a token, unless it is a known digest, a UUID or a number; runs of fewer than 20 characters
+are too short to tell. Words
 joined by separators are measured without these, which are tokens of their own.
 Ordinary words around a secret, as in a path, raise the ratio of the whole run,
 so its parts are measured too.
