@@ -692,6 +692,11 @@ def stream_current_tracks(spark: SparkSession, source_dir: str, root: str | None
     return crawl.stream_current_tracks(spark, _landing(source_dir, "tracks"), folder, layer_path(folder, "checkpoints", "current_tracks"))
 
 
+def follower_jumps(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    folder = root or run_folder(spark, "follower_jumps")
+    return crawl.stream_follower_jumps(spark, _landing(source_dir, "artists"), folder, layer_path(folder, "checkpoints", "follower_jumps"))
+
+
 def crawl_windows(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     folder = root or run_folder(spark, "crawl_windows")
     return crawl.stream_crawl_windows(spark, _landing(source_dir, "tracks"), folder, layer_path(folder, "checkpoints", "crawl_windows"))

@@ -15,11 +15,11 @@ lives in stored tables rather than in executor memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.schemas import DOCUMENT_SCHEMAS, raw_schema
-from cadenza.sources.sinks import layer_path
+from cadenza.sources.sinks import layer_path, write_and_reload
 
 
 def read_collection_stream(spark: SparkSession, landing: str, collection: str, files_per_trigger: int = 1) -> DataFrame:
@@ -146,8 +146,70 @@ def stream_crawl_windows(spark: SparkSession, landing: str, table_root: str, che
     )
 
 
+def follower_jumps(crawls: DataFrame, rise_percent: int, window_days: int) -> DataFrame:
+    """``(id, crawled_at, base_followers, followers)`` of the crawls at which an artist's followers had jumped.
+
+    ``crawls`` has one row ``(id, crawled_at, lowest, highest)`` for each crawl.
+    The base is the lowest number in the window before it.
+    """
+    micros = F.unix_micros("crawled_at")
+    before = Window.partitionBy("id").orderBy(micros).rangeBetween(-window_days * 86_400_000_000, -1)
+    based = crawls.select("id", "crawled_at", F.min("lowest").over(before).alias("base_followers"), F.col("highest").alias("followers"))
+    now, base = F.col("followers").cast("bigint"), F.col("base_followers").cast("bigint")
+    return based.filter((now > base) & (100 * now >= (100 + rise_percent) * base))
+
+
+def stream_follower_jumps(
+    spark: SparkSession, landing: str, table_root: str, checkpoint: str, rise_percent: int = 5, window_days: int = 60, files_per_trigger: int = 1
+) -> DataFrame:
+    """Alerts for artists whose followers jump between crawls, from the artist document stream.
+
+    Each micro-batch stores its crawls under its id and then looks again at the
+    crawls that it can change: those of its artists from its first crawl to one
+    window after its last. Older state is not read, however long the stream
+    runs. Alerts are stored by batch, too, so a replayed batch rewrites its own;
+    the newest alert for a crawl counts. Late rows may add an alert or change
+    its numbers, never withdraw one.
+    """
+    crawl_path, alert_path = layer_path(table_root, "follower_crawls", ""), layer_path(table_root, "follower_alerts", "")
+    figures = F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
+
+    def look_again(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        total = F.col("followers.total")
+        rows = batch.filter(F.col("id").isNotNull() & total.isNotNull()).select("id", "crawled_at", total.alias("lowest"), total.alias("highest"))
+        new = write_and_reload(session, rows.groupBy("id", "crawled_at").agg(*figures), f"{crawl_path}batch={batch_id}")
+        first, last = new.agg(F.min("crawled_at"), F.max("crawled_at")).first()
+        window = F.make_dt_interval(F.lit(window_days))
+        # Batches after this one are there only if it is replayed.
+        known = session.read.parquet(crawl_path).filter((F.col("batch") <= batch_id) & F.col("crawled_at").between(F.lit(first) - window, F.lit(last) + window))
+        own = known.join(new.select("id").distinct(), "id", "left_semi").groupBy("id", "crawled_at").agg(*figures)
+        jumps = follower_jumps(own, rise_percent, window_days).filter(F.col("crawled_at") >= F.lit(first))
+        jumps.write.mode("overwrite").parquet(f"{alert_path}batch={batch_id}")
+
+    query = (
+        read_collection_stream(spark, landing, "artists", files_per_trigger)
+        .writeStream.foreachBatch(look_again)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    newest = F.max(F.struct("batch", "base_followers", "followers")).alias("alert")
+    alerts = spark.read.parquet(alert_path).groupBy("id", "crawled_at").agg(newest)
+    return alerts.select("id", "crawled_at", "alert.base_followers", "alert.followers")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+FOLLOWER_JUMPS_SQL = """
+WITH crawls AS (SELECT id, crawled_at, min(followers.total) AS lowest, max(followers.total) AS highest FROM artist_docs
+                WHERE id IS NOT NULL AND followers.total IS NOT NULL GROUP BY ALL),
+based AS (SELECT c.id, c.crawled_at, min(b.lowest) AS base_followers, any_value(c.highest) AS followers
+          FROM crawls c JOIN crawls b ON b.id = c.id AND b.crawled_at < c.crawled_at AND b.crawled_at >= c.crawled_at - INTERVAL 60 DAY
+          GROUP BY ALL)
+SELECT * FROM based WHERE followers > base_followers AND 100 * followers::BIGINT >= 105 * base_followers::BIGINT"""
+
 STREAM_CURRENT_TRACKS_SQL = """
 SELECT id, name, popularity, artist_id, album_id, crawled_at FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY crawled_at DESC, _id DESC) AS rn
