@@ -532,22 +532,18 @@ def expand_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _ingest_range(spark: SparkSession, seeds: DataFrame, responses: DataFrame, start: int, stop: int, raw_root: str) -> DataFrame:
-    """Append the documents of seeds ``start <= pos < stop`` under one path per start; return the report."""
+    """Append the documents of seeds ``start <= pos < stop`` under one path per range; return the report."""
     batch_seeds = ingest.seed_range(seeds, start, stop)
     walk = ingest.expand_catalog(batch_seeds, responses, run_folder(spark, "ingest_range"))
-    _append_documents(walk, start, stop, raw_root)
+    _append_documents(walk, start, stop, raw_root, f"{start}-{stop}")
     return ingest.batch_report(spark, batch_seeds, walk)
 
 
-def _append_documents(walk: dict[str, DataFrame], start: int, stop: int, raw_root: str) -> None:
-    """Write the raw documents of a walk's seeds ``start <= pos < stop``.
-
-    The path names the start alone: whatever size a repeated run has, it
-    replaces what a stopped one left there.
-    """
+def _append_documents(walk: dict[str, DataFrame], start: int, stop: int, raw_root: str, batch: str) -> None:
+    """Write the raw documents of a walk's seeds ``start <= pos < stop`` under the path of ``batch``, replacing what is there."""
     for collection, docs in ingest.raw_documents(walk).items():
         own = docs.filter((F.col("seed_pos") >= start) & (F.col("seed_pos") < stop)).drop("seed_pos")
-        overwrite_parquet(own, layer_path(raw_root, RAW_TABLE_NAMES[collection], f"batch={start}"))
+        overwrite_parquet(own, layer_path(raw_root, RAW_TABLE_NAMES[collection], f"batch={batch}"))
 
 
 def backfill_range(spark: SparkSession, source_dir: str, start: int = 0, size: int | None = None, root: str | None = None) -> DataFrame:
@@ -616,7 +612,8 @@ def ingest_all(spark: SparkSession, seeds: DataFrame, responses: DataFrame, fold
         overwrite_parquet(ingest.without_artist(walk["resolved"]), layer_path(folder, "ingest", f"unresolved_seeds/from={cursor}"))
         for start in range(cursor, max(seed_count, 1), size):
             stop = min(start + size, seed_count)
-            _append_documents(walk, start, stop, raw_root)
+            # Named by its start alone, a run of any size replaces what a stopped one left there.
+            _append_documents(walk, start, stop, raw_root, str(start))
             append_parquet(_cursor_line(spark, stop), log_path)
     raw = RawCatalog(**{c: read_collection(spark, layer_path(folder, "raw", RAW_TABLE_NAMES[c]), c) for c in COLLECTIONS})
     refresh.full_refresh(spark, raw, folder)
