@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.plans import analytics, genres, graph, history, incremental, ingest, layers, matching, profile, quality, refresh, search, similarity, upkeep, views
+from cadenza.plans import analytics, changes, genres, graph, history, incremental, ingest, keywords, layers, matching, profile, quality, refresh, search, similarity, upkeep, views
 from cadenza.schemas import COLLECTIONS, RAW_TABLE_NAMES
 from cadenza.sources import html
 from cadenza.sources.documents import RawCatalog, read_collection, read_table
@@ -100,7 +100,11 @@ def gold_track_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _search_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lazy plan of the search table's rows, so that filters on them reach the scans."""
-    g = gold_frames(_raw(spark, source_dir))
+    return _search_rows_of(_raw(spark, source_dir))
+
+
+def _search_rows_of(raw: RawCatalog) -> DataFrame:
+    g = gold_frames(raw)
     return layers.search_rows(g["tracks"], g["albums"], g["artists"], g["features"], g["genres"])
 
 
@@ -208,6 +212,12 @@ def resolve_track_name(spark: SparkSession, source_dir: str, names=None) -> Data
     return search.resolve_track_name(_search_rows(spark, source_dir), wanted)
 
 
+def keyword_search(spark: SparkSession, source_dir: str, queries: DataFrame | None = None) -> DataFrame:
+    """Store a word index of the search table, then answer ``queries`` ``(pos, name)`` from it; by default the seed names."""
+    index, counts = keywords.store_word_index(_search_rows(spark, source_dir), run_folder(spark, "keyword_search"))
+    return keywords.keyword_search(index, counts, _seeds(spark, source_dir) if queries is None else queries)
+
+
 # ---------------------------------------------------------------- similarity
 
 def _stored_vectors(spark: SparkSession, source_dir: str, job: str) -> tuple[DataFrame, DataFrame, str]:
@@ -634,6 +644,23 @@ def build_seed_list(spark: SparkSession, source_dir: str, column: str = "Artist"
     return store_seed_list(spark, html.html_table_column(read_table(spark, source_dir, "chart_pages"), column, limit), layer_path(folder, "ingest", "seed_list"))
 
 
+def extend_seed_list(spark: SparkSession, source_dir: str, column: str = "Artist", root: str | None = None) -> DataFrame:
+    """Append the artists of the stored chart pages that the seed list lacks; return the appended names.
+
+    The list stored under ``root`` is extended. Where none is stored yet, it
+    starts as the given seed names.
+    """
+    folder = root or run_folder(spark, "extend_seed_list")
+    path = layer_path(folder, "ingest", "seed_list")
+    seeds = store_seed_list(spark, _seeds(spark, source_dir).select("pos", F.lit(None).cast("bigint").alias("page_id"), "name"), path)
+    names = html.table_values(read_table(spark, source_dir, "chart_pages"), column)
+    # The new names are stored before they are appended, as they are no longer new afterwards.
+    new = ingest.new_seeds(names, seeds, layer_path(run_folder(spark, "extend_seed_list"), "ingest", "new_names"))
+    added = _store(spark, "extend_seed_list", "new_seeds", new)
+    append_parquet(added.select(*seeds.columns), path)
+    return added
+
+
 def store_seed_list(spark: SparkSession, seeds: DataFrame, path: str) -> DataFrame:
     """Write ``seeds`` to ``path`` only when nothing is stored there; return the stored list."""
     seeds.write.mode("ignore").parquet(path)
@@ -652,6 +679,24 @@ def stale_documents(spark: SparkSession, source_dir: str, days: int = 30) -> Dat
     return upkeep.stale_documents(_raw(spark, source_dir), days)
 
 
+def recrawl_requests(spark: SparkSession, source_dir: str, days: int = 30) -> DataFrame:
+    """The next crawl's requests: all missing and stale ids, most needed first."""
+    return upkeep.recrawl_requests(_raw(spark, source_dir), layer_path(run_folder(spark, "recrawl_requests"), "tables", "wanted_ids"), days)
+
+
+def search_changes(spark: SparkSession, source_dir: str, since: datetime | None = None) -> DataFrame:
+    """Rows added to and removed from the search table by documents crawled after ``since``.
+
+    By default that is 30 days before the last crawl. Only tracks that such a
+    document can change are built, once as they were and once as they are.
+    """
+    raw = _raw(spark, source_dir)
+    start = changes.days_before_last_crawl(raw, 30) if since is None else F.lit(since)
+    recent = F.col("crawled_at") > start
+    touched = changes.only_tracks(raw, _store(spark, "search_changes", "touched_tracks", changes.touched_tracks(raw, recent)))
+    return changes.row_changes(_search_rows_of(changes.crawled(touched, ~recent)), _search_rows_of(touched))
+
+
 def lost_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents of ingested seeds that a failed insert lost, since the cursor moved on all the same."""
     cursor = ingest.current_cursor(read_table(spark, source_dir, "ingest_cursor")).first()["cursor"]

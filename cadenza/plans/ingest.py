@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from cadenza.functions.columns import normalize_text
+from cadenza.operators.numbering import number_in_order
 from cadenza.schemas import ALBUM_DOCUMENT, ARTIST_DOCUMENT, FEATURE_DOCUMENT, TRACK_DOCUMENT
 from cadenza.sources.sinks import layer_path, write_and_reload
 
@@ -420,6 +422,20 @@ def ingest_progress(cursor_log: DataFrame, seeds: DataFrame) -> DataFrame:
     )
 
 
+def new_seeds(names: DataFrame, seeds: DataFrame, path: str) -> DataFrame:
+    """``(pos, name, page_id)`` for each of ``names`` that ``seeds`` lack, at positions after theirs.
+
+    ``names`` are ``(page_id, row, name)``. Case and outer white space don't
+    tell names apart; a name is spelled and placed as where it first appears.
+    The new names are stored at ``path`` while they are numbered.
+    """
+    key = normalize_text("name").alias("key")
+    first = names.select(key, F.struct("page_id", "row", "name").alias("at")).filter("key <> ''").groupBy("key").agg(F.min("at").alias("at"))
+    new = first.join(seeds.select(key), "key", "left_anti").select("at.*")
+    start = seeds.agg(F.coalesce(F.max("pos") + 1, F.lit(0))).scalar()
+    return number_in_order(new, ["page_id", "row", "name"], path).select((start + F.col("number")).alias("pos"), "name", "page_id")
+
+
 def seed_range(seeds: DataFrame, start: int, stop: int) -> DataFrame:
     return seeds.filter((F.col("pos") >= start) & (F.col("pos") < stop))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import utc_day
+from cadenza.operators.numbering import number_in_order
 from cadenza.schemas import COLLECTIONS
 from cadenza.sources.documents import RawCatalog
 
@@ -54,6 +55,35 @@ def stale_documents(raw: RawCatalog, days: int = 30, as_of: datetime | None = No
     return newest.filter(F.col("id").isNotNull() & (F.col("last_crawled_at") < limit - F.make_dt_interval(F.lit(days))))
 
 
+#: Ids that one request may ask for.
+REQUEST_SIZES = {"albums": 20, "tracks": 50, "audio_features": 100}
+
+
+def recrawl_requests(raw: RawCatalog, path: str, days: int = 30, as_of: datetime | None = None) -> DataFrame:
+    """The fewest requests that fetch every missing and every stale album, track and set of audio features.
+
+    Missing are ids that another collection refers to; they come first, then
+    stale ones (see :func:`stale_documents`), longest uncrawled first. The ids
+    in their order are stored at ``path``.
+    """
+    tracks, features = raw.tracks.select("id", "album_id"), raw.features.select("id")
+    endpoint = F.when(F.col("collection") == "features", "audio_features").otherwise(F.col("collection")).alias("endpoint")
+    wanted = stale_documents(raw, days, as_of).filter("collection <> 'artists'").select(endpoint, "last_crawled_at", "id")
+    for name, referred, known in (
+        ("albums", tracks.select(F.col("album_id").alias("id")), raw.albums),
+        ("tracks", features, tracks),
+        ("audio_features", tracks.select("id"), features),
+    ):
+        missing = referred.filter("id is not null").distinct().join(known.select("id"), "id", "left_anti")
+        # Without a last crawl, missing ids sort before all stale ones.
+        wanted = wanted.unionByName(missing.select(F.lit(name).alias("endpoint"), F.lit(None).cast("timestamp").alias("last_crawled_at"), "id"))
+    numbered = number_in_order(wanted, ["last_crawled_at", "id"], path, ["endpoint"])
+    size = F.create_map(*(F.lit(v) for item in REQUEST_SIZES.items() for v in item))[F.col("endpoint")]
+    request = (F.floor(F.col("number") / size) + 1).alias("request_no")
+    ids = F.array_sort(F.collect_list(F.struct("number", "id")))["id"]
+    return numbered.groupBy("endpoint", request).agg(F.array_join(ids, ",").alias("request_key"), F.count(F.lit(1)).cast("int").alias("ids"))
+
+
 def unsearchable_tracks(gold: dict[str, DataFrame], artists: DataFrame) -> DataFrame:
     """Gold tracks that miss an album, a genre or audio features, and so never reach the search table.
 
@@ -146,6 +176,21 @@ SELECT collection, id, max(crawled_at) AS last_crawled_at FROM every WHERE id IS
 GROUP BY ALL HAVING max(crawled_at) < (SELECT max(crawled_at) FROM every) - INTERVAL 30 DAY
 """
 
+RECRAWL_REQUESTS_SQL = f"""
+WITH stale AS ({STALE_DOCUMENTS_SQL}), wanted AS (
+  SELECT CASE collection WHEN 'features' THEN 'audio_features' ELSE collection END AS endpoint, id, last_crawled_at
+  FROM stale WHERE collection <> 'artists'
+  UNION ALL SELECT DISTINCT 'albums', album_id, NULL FROM track_docs t WHERE NOT EXISTS (SELECT 1 FROM album_docs a WHERE a.id = t.album_id)
+  UNION ALL SELECT DISTINCT 'tracks', id, NULL FROM feature_docs f WHERE NOT EXISTS (SELECT 1 FROM track_docs t WHERE t.id = f.id)
+  UNION ALL SELECT DISTINCT 'audio_features', id, NULL FROM track_docs t WHERE NOT EXISTS (SELECT 1 FROM feature_docs f WHERE f.id = t.id)
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY endpoint ORDER BY last_crawled_at NULLS FIRST, id) - 1 AS n FROM wanted WHERE id IS NOT NULL
+)
+SELECT endpoint, n // CASE endpoint WHEN 'albums' THEN 20 WHEN 'tracks' THEN 50 ELSE 100 END + 1 AS request_no,
+       string_agg(id, ',' ORDER BY n) AS request_key, count(*)::INTEGER AS ids
+FROM numbered GROUP BY ALL
+"""
+
 UNSEARCHABLE_TRACKS_SQL = """
 WITH bare AS (SELECT DISTINCT id AS track_id, album_id, artist_id FROM track_docs
               WHERE coalesce(disc_number::text, duration_ms::text, explicit::text, id, name, uri, artist_id, album_id) IS NOT NULL),

@@ -112,10 +112,14 @@ def _extract(column: str):
     return run
 
 
+def table_values(pages: DataFrame, column: str = "Artist") -> DataFrame:
+    """``(page_id, row, name)``: every value of ``column`` in the first table of each page."""
+    return pages.select("page_id", "html").mapInPandas(_extract(column), "page_id bigint, row bigint, name string")
+
+
 def html_table_column(pages: DataFrame, column: str = "Artist", limit: int = 1000) -> DataFrame:
     """The first ``limit`` values of ``column`` over all pages in page order: ``(pos, page_id, name)``."""
-    values = pages.select("page_id", "html").mapInPandas(_extract(column), "page_id bigint, row bigint, name string")
-    top = values.orderBy("page_id", "row").limit(limit)
+    top = table_values(pages, column).orderBy("page_id", "row").limit(limit)
     return top.select(
         (F.row_number().over(Window.orderBy("page_id", "row")) - 1).cast("bigint").alias("pos"), "page_id", "name"
     )
