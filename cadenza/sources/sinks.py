@@ -41,6 +41,26 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     return spark.read.parquet(path)
 
 
+def parts_of_first(batches: int) -> list[int]:
+    """Numbers of the parts that together hold batches 1 to ``batches``, newest first.
+
+    A table that grows by batches is kept in parts: batch ``n`` writes part
+    ``n``, which takes in those of :func:`parts_taken_in`. So a table of ``n``
+    batches has at most log2(n) + 1 current parts, and no row is written more
+    often than that, while a table written whole would copy it each time.
+    """
+    found = []
+    while batches:
+        found.append(batches)
+        batches &= batches - 1
+    return found
+
+
+def parts_taken_in(batch: int) -> list[int]:
+    """Numbers of the earlier parts that the part of ``batch`` replaces, newest first."""
+    return [p for p in parts_of_first(batch - 1) if p > batch & (batch - 1)]
+
+
 def stored_rows(spark: SparkSession, path: str) -> int:
     """Row count of a stored Parquet table, answered from file footers."""
     return spark.read.parquet(path).count()

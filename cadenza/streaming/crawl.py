@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.schemas import DOCUMENT_SCHEMAS, raw_schema
-from cadenza.sources.sinks import layer_path, write_and_reload
+from cadenza.sources.sinks import layer_path, parts_of_first, parts_taken_in, write_and_reload
 
+#: Landed files that one micro-batch takes in at most.
+FILES_PER_TRIGGER = 1000
 
-def read_collection_stream(spark: SparkSession, landing: str, collection: str, files_per_trigger: int = 1) -> DataFrame:
+
+def read_collection_stream(spark: SparkSession, landing: str, collection: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A stream of raw rows from the Parquet files matching ``landing`` (a directory or glob)."""
     return (
         spark.readStream.schema(raw_schema(collection))
@@ -32,7 +35,7 @@ def read_collection_stream(spark: SparkSession, landing: str, collection: str, f
 
 
 def stream_to_bronze(
-    spark: SparkSession, landings: dict[str, str], bronze_root: str, checkpoint_root: str, files_per_trigger: int = 1
+    spark: SparkSession, landings: dict[str, str], bronze_root: str, checkpoint_root: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Append each collection's new rows, shaped as bronze, to its bronze table until caught up.
 
@@ -70,21 +73,24 @@ def newest_tracks(rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_current_tracks(spark: SparkSession, landing: str, table_root: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_current_tracks(spark: SparkSession, landing: str, table_root: str, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Keep a table of the newest version of every track, upserted per micro-batch.
 
-    Batch ``b`` merges its rows into version ``b - 1`` of the table and writes
-    version ``b``; a replayed batch rewrites the same version. Returns the
-    latest version.
+    The table is stored in parts (see :func:`parts_of_first`), so a micro-batch
+    rewrites only the parts it takes in; a replayed one rewrites its own part.
+    Returns the newest versions over the current parts.
     """
+    folder = layer_path(table_root, "current_tracks", "")
+
+    def stored(session: SparkSession, parts: list[int]) -> DataFrame:
+        return session.read.parquet(*(f"{folder}part={p}" for p in parts))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         incoming = batch.select("id", "name", "popularity", "artist_id", "album_id", "crawled_at", "_id")
-        if batch_id > 0:
-            previous = session.read.parquet(layer_path(table_root, "current_tracks", f"v={batch_id - 1}"))
-            incoming = incoming.unionByName(previous)
-        newest_tracks(incoming).write.mode("overwrite").parquet(layer_path(table_root, "current_tracks", f"v={batch_id}"))
+        earlier = parts_taken_in(batch_id + 1)
+        if earlier:
+            incoming = incoming.unionByName(stored(batch.sparkSession, earlier))
+        newest_tracks(incoming).write.mode("overwrite").parquet(f"{folder}part={batch_id + 1}")
 
     query = (
         read_collection_stream(spark, landing, "tracks", files_per_trigger)
@@ -94,16 +100,11 @@ def stream_current_tracks(spark: SparkSession, landing: str, table_root: str, ch
         .start()
     )
     query.awaitTermination()
-    return latest_version(spark, layer_path(table_root, "current_tracks", "")).select(*CURRENT_TRACK_COLUMNS)
-
-
-def latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """The highest ``v=<n>`` version stored under ``folder``."""
-    versions = spark.read.parquet(folder).select("v").distinct().agg(F.max("v")).first()[0]
-    return spark.read.parquet(layer_path(folder, f"v={versions}", "").rstrip("/"))
+    batches = spark.read.parquet(folder).agg(F.max("part")).first()[0]
+    return newest_tracks(stored(spark, parts_of_first(batches))).select(*CURRENT_TRACK_COLUMNS)
 
 
-def stream_crawl_windows(spark: SparkSession, landing: str, table_root: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_crawl_windows(spark: SparkSession, landing: str, table_root: str, checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Documents and distinct tracks per UTC crawl day, from the track document stream.
 
     Each micro-batch stores its per-day document counts and its distinct
@@ -160,7 +161,7 @@ def follower_jumps(crawls: DataFrame, rise_percent: int, window_days: int) -> Da
 
 
 def stream_follower_jumps(
-    spark: SparkSession, landing: str, table_root: str, checkpoint: str, rise_percent: int = 5, window_days: int = 60, files_per_trigger: int = 1
+    spark: SparkSession, landing: str, table_root: str, checkpoint: str, rise_percent: int = 5, window_days: int = 60, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Alerts for artists whose followers jump between crawls, from the artist document stream.
 

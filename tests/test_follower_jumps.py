@@ -23,7 +23,7 @@ def test_alerts_do_not_depend_on_order_and_stops(spark, data_root, scratch):
     for i in range(5):
         again = docs.filter(part == i).unionByName(docs.filter(part == 0)) if i == 3 else docs.filter(part == i)
         again.coalesce(1).write.parquet(f"{scratch}/landing/part={i}")
-        found = crawl.stream_follower_jumps(spark, f"{scratch}/landing/part=*/*.parquet", root, f"{root}/checkpoint")
+        found = crawl.stream_follower_jumps(spark, f"{scratch}/landing/part=*/*.parquet", root, f"{root}/checkpoint", files_per_trigger=1)
     assert rows_of(found)
     assert_same_rows(found, f"{data_root}/sf0.1", crawl.FOLLOWER_JUMPS_SQL)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from conftest import rows_of
 
 from cadenza.plans import incremental, refresh
@@ -12,25 +13,34 @@ from cadenza.schemas import COLLECTIONS, RAW_TABLE_NAMES
 from cadenza.sources.documents import RawCatalog
 
 
-def test_runs_over_split_input_equal_full_refresh(spark, odd):
+def test_runs_over_split_input_equal_full_refresh(spark, odd, monkeypatch):
     base = tempfile.mkdtemp(prefix="incr-")
     landing = f"{base}/landing"
     os.makedirs(landing)
     raw = RawCatalog.from_folder(spark, odd)
     # Split every collection by crawl month, newest month first, so later runs carry late rows.
     months = sorted({r[0] for r in raw.tracks.selectExpr("date_format(crawled_at, 'yyyy-MM')").distinct().collect()}, reverse=True)
-    cut = months[: len(months) // 2]
     for c in COLLECTIONS:
         df = raw.get(c)
-        early = df.filter(df.crawled_at.cast("string").substr(1, 7).isin(cut))
-        late = df.filter(~df.crawled_at.cast("string").substr(1, 7).isin(cut))
-        early.write.parquet(f"{base}/parts/{c}/a")
-        late.write.parquet(f"{base}/parts/{c}/b")
+        month = df.crawled_at.cast("string").substr(1, 7)
+        df.filter(month.isin(months[:1])).write.parquet(f"{base}/parts/{c}/a")
+        df.filter(month.isin(months[1:2])).write.parquet(f"{base}/parts/{c}/b")
+        df.filter(~month.isin(months[:2])).write.parquet(f"{base}/parts/{c}/c")
     globs = {c: f"{landing}/{RAW_TABLE_NAMES[c]}-*/*.parquet" for c in COLLECTIONS}
     root = f"{base}/tables"
-    for part in ("a", "b"):
+
+    def fail(*_):
+        raise OSError("stopped before the commit")
+
+    for part in ("a", "b", "c"):
         for c in COLLECTIONS:
             os.symlink(f"{base}/parts/{c}/{part}", f"{landing}/{RAW_TABLE_NAMES[c]}-{part}")
+        if part == "b":
+            before = rows_of(incremental.current_counts(spark, root))
+            with monkeypatch.context() as m, pytest.raises(OSError):
+                m.setattr(incremental, "append_parquet", fail)
+                incremental.incremental_refresh(spark, globs, root)
+            assert rows_of(incremental.current_counts(spark, root)) == before
         incremental.incremental_refresh(spark, globs, root)
     counts = incremental.incremental_refresh(spark, globs, root)
     full_root = f"{base}/full"

@@ -12,6 +12,7 @@ from cadenza import jobs
 from cadenza.plans import ingest, refresh
 from cadenza.sources.documents import read_table
 from cadenza.sources.html import first_table_column
+from cadenza.sources.sinks import parts_of_first, parts_taken_in
 from cadenza.streaming import crawl
 
 
@@ -126,15 +127,23 @@ def test_streams_survive_restart_and_equal_one_shot(spark, odd):
     half = len(parts) // 2
     for p in parts[:half]:
         os.symlink(p, f"{landing}/{os.path.basename(p)}")
-    crawl.stream_current_tracks(spark, glob, f"{base}/t", f"{ckpt}/cur")
-    crawl.stream_crawl_windows(spark, glob, f"{base}/t", f"{ckpt}/win")
+    crawl.stream_current_tracks(spark, glob, f"{base}/t", f"{ckpt}/cur", files_per_trigger=1)
+    crawl.stream_crawl_windows(spark, glob, f"{base}/t", f"{ckpt}/win", files_per_trigger=1)
     for p in parts[half:]:
         os.symlink(p, f"{landing}/{os.path.basename(p)}")
-    current = crawl.stream_current_tracks(spark, glob, f"{base}/t", f"{ckpt}/cur")
-    windows = crawl.stream_crawl_windows(spark, glob, f"{base}/t", f"{ckpt}/win")
+    current = crawl.stream_current_tracks(spark, glob, f"{base}/t", f"{ckpt}/cur", files_per_trigger=1)
+    windows = crawl.stream_crawl_windows(spark, glob, f"{base}/t", f"{ckpt}/win", files_per_trigger=1)
     assert_same_rows(current, odd, crawl.STREAM_CURRENT_TRACKS_SQL)
     assert_same_rows(windows, odd, crawl.CRAWL_WINDOWS_SQL)
 
 
+def test_parts_hold_every_batch_once():
+    held = {}
+    for n in range(1, 70):
+        held[n] = [n] + [b for p in parts_taken_in(n) for b in held[p]]
+        current = parts_of_first(n)
+        assert sorted(b for p in current for b in held[p]) == list(range(1, n + 1)) and 2 ** (len(current) - 1) <= n
+
+
 def test_stream_ingest_counts_equal_bronze_load(spark, odd):
     assert_same_rows(jobs.stream_ingest(spark, odd), odd, refresh.BRONZE_LOAD_SQL)
