@@ -40,6 +40,24 @@ def credit_edges(tracks: DataFrame, albums: DataFrame) -> DataFrame:
     ).distinct()
 
 
+#: Parts over which the vertices of one label are spread when they follow it.
+LABEL_PARTS = 32
+
+
+def _follow_labels(labels: DataFrame) -> DataFrame:
+    """Every ``vertex`` with the label of its label.
+
+    Each label is looked up once, and only those that lead on go back to their
+    vertices, so a component that holds most vertices never meets in one task.
+    """
+    targets = labels.select(F.col("vertex").alias("label"), F.col("label").alias("further"))
+    leading_on = labels.select("label").distinct().join(targets, "label").filter("further < label")
+    leading_on = leading_on.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LABEL_PARTS - 1))))
+    part = F.pmod(F.xxhash64("vertex"), F.lit(LABEL_PARTS)).cast("int")
+    followed = labels.withColumn("part", part).join(leading_on, ["label", "part"], "left")
+    return followed.select("vertex", F.coalesce("further", "label").alias("label"))
+
+
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """``(vertex, component)`` with the component named by its smallest vertex id.
 
@@ -61,12 +79,8 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         spread = labels.join(neighbour_min, "vertex", "left").select(
             "vertex", F.least("label", F.coalesce("nlabel", "label")).alias("label")
         )
-        jumped = (
-            spread.alias("v")
-            .join(spread.alias("l"), F.col("v.label") == F.col("l.vertex"), "left")
-            .select(F.col("v.vertex").alias("vertex"), F.least(F.col("v.label"), F.coalesce(F.col("l.label"), F.col("v.label"))).alias("label"))
-        )
-        updated = write_and_reload(spark, jumped, layer_path(folder, "graph", f"labels-{round_no}"))
+        spread = write_and_reload(spark, spread, layer_path(folder, "graph", f"spread-{round_no}"))
+        updated = write_and_reload(spark, _follow_labels(spread), layer_path(folder, "graph", f"labels-{round_no}"))
         changed = updated.alias("n").join(labels.alias("o"), "vertex").filter(F.col("n.label") != F.col("o.label")).count()
         labels = updated
         if changed == 0:

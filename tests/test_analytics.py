@@ -6,7 +6,7 @@ import pytest
 from conftest import assert_same_rows, oracle_rows, rows_of
 
 from cadenza import jobs
-from cadenza.plans import analytics, history, profile
+from cadenza.plans import analytics, graph, history, profile
 
 ORACLE_CASES = [
     ("artist_catalog_summary", analytics.ARTIST_CATALOG_SUMMARY_SQL),
@@ -85,6 +85,14 @@ def test_correlation_is_symmetric_with_unit_diagonal(spark, odd):
             assert v in (1.0, None)
 
 
+def test_components_of_a_long_chain_and_a_large_star(spark, scratch):
+    chain = [(f"c{i * 37 % 101:03d}", f"c{(i + 1) * 37 % 101:03d}") for i in range(100)]
+    star = [("s500", f"s{i:03d}") for i in range(500)]
+    edges = spark.createDataFrame([e for a, b in chain + star for e in ((a, b), (b, a))], "src string, dst string")
+    found = {r.vertex: r.component for r in graph.connected_components(edges, scratch).collect()}
+    assert found == {v: "c000" if v[0] == "c" else "s000" for edge in chain + star for v in edge}
+
+
 def test_credit_components_against_union_find(spark, odd):
     got = {r.artist_id: (r.component_id, r.component_size) for r in jobs.credit_components(spark, odd).collect()}
     edges = oracle_rows(
