@@ -123,6 +123,10 @@ class FMIndex:
         return position
 
 
+#: Code points of the largest benchmark whose windows a task holds.
+MAX_BENCHMARK_CHARS = 10_000_000
+
+
 class Phrases:
     """All windows of the benchmark items, by their words' numbers from 1 up."""
 
@@ -198,11 +202,14 @@ def search_shard(texts: list[bytes], phrases: Phrases) -> list[dict]:
 def benchmark_hits(benchmark: DataFrame, text: str = "text", window: int = 13) -> Column:
     """For every text: its words, hit words, the items found, and merged spans in code points.
 
-    ``benchmark`` has ``item_id`` and ``text``. It is a test suite of fixed
-    size, so each task holds its windows; a suite too large for that can be
-    searched in parts. Null and empty texts have no words; items without an id
+    ``benchmark`` has ``item_id`` and ``text``. Each task holds its windows, so
+    one of more than ``MAX_BENCHMARK_CHARS`` code points raises a ValueError; it
+    can be searched in parts. Null and empty texts have no words; items without an id
     count as hits but are not listed, and an id given twice is one item.
     """
+    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    if size > MAX_BENCHMARK_CHARS:
+        raise ValueError(f"the benchmark has {size} characters; search it in parts of at most {MAX_BENCHMARK_CHARS}")
     phrases = Phrases(benchmark.select("item_id", "text").toLocalIterator(), window)
 
     @F.arrow_udf(HITS)
