@@ -12,6 +12,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.plans import analytics, changes, genres, graph, history, incremental, ingest, keywords, layers, matching, profile, quality, refresh, search, similarity, upkeep, views
 from cadenza.schemas import COLLECTIONS, RAW_TABLE_NAMES
@@ -729,6 +730,12 @@ def stream_ingest(spark: SparkSession, source_dir: str, root: str | None = None)
     return crawl.stream_to_bronze(spark, landings, folder, layer_path(folder, "checkpoints", ""))
 
 
+def keep_ingesting(spark: SparkSession, source_dir: str, root: str, every: str = "10 minutes") -> dict[str, StreamingQuery]:
+    """Start :func:`stream_ingest` as streams that look for new files at an interval until they are stopped."""
+    landings = {c: _landing(source_dir, c) for c in COLLECTIONS}
+    return crawl.start_bronze_streams(spark, landings, root, layer_path(root, "checkpoints", ""), every)
+
+
 def stream_current_tracks(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     folder = root or run_folder(spark, "stream_current_tracks")
     return crawl.stream_current_tracks(spark, _landing(source_dir, "tracks"), folder, layer_path(folder, "checkpoints", "current_tracks"))

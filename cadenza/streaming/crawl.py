@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.schemas import DOCUMENT_SCHEMAS, raw_schema
 from cadenza.sources.sinks import layer_path, parts_of_first, parts_taken_in, write_and_reload
@@ -34,28 +35,43 @@ def read_collection_stream(spark: SparkSession, landing: str, collection: str, f
     )
 
 
+def start_bronze_streams(
+    spark: SparkSession,
+    landings: dict[str, str],
+    bronze_root: str,
+    checkpoint_root: str,
+    every: str | None = None,
+    files_per_trigger: int = FILES_PER_TRIGGER,
+) -> dict[str, StreamingQuery]:
+    """Start appending each collection's new rows, shaped as bronze, to its bronze table.
+
+    With ``every``, such as "10 minutes", the streams look for new files at that
+    interval until they are stopped; without it they end once caught up.
+    """
+    return {
+        collection: read_collection_stream(spark, landing, collection, files_per_trigger)
+        .select(*DOCUMENT_SCHEMAS[collection].fieldNames())
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", layer_path(checkpoint_root, "bronze", collection))
+        .trigger(**({"availableNow": True} if every is None else {"processingTime": every}))
+        .start(layer_path(bronze_root, "bronze", collection))
+        for collection, landing in landings.items()
+    }
+
+
 def stream_to_bronze(
     spark: SparkSession, landings: dict[str, str], bronze_root: str, checkpoint_root: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Append each collection's new rows, shaped as bronze, to its bronze table until caught up.
+    """Append each collection's new rows to its bronze table until caught up.
 
     Returns ``(collection, rows)``: the rows each bronze table has received
     over the job's whole life (across restarts from the same checkpoints).
     """
     rows = []
-    for collection, landing in landings.items():
-        target = layer_path(bronze_root, "bronze", collection)
-        query = (
-            read_collection_stream(spark, landing, collection, files_per_trigger)
-            .select(*DOCUMENT_SCHEMAS[collection].fieldNames())
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", layer_path(checkpoint_root, "bronze", collection))
-            .trigger(availableNow=True)
-            .start(target)
-        )
+    for collection, query in start_bronze_streams(spark, landings, bronze_root, checkpoint_root, None, files_per_trigger).items():
         query.awaitTermination()
-        rows.append((collection, spark.read.parquet(target).count()))
+        rows.append((collection, spark.read.parquet(layer_path(bronze_root, "bronze", collection)).count()))
     return spark.createDataFrame(rows, "collection string, rows bigint")
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
-from conftest import assert_same_rows, rows_of
+from conftest import assert_same_rows, oracle_rows, rows_of
 
 from cadenza import jobs
 from cadenza.plans import ingest, refresh
@@ -147,3 +148,23 @@ def test_parts_hold_every_batch_once():
 
 def test_stream_ingest_counts_equal_bronze_load(spark, odd):
     assert_same_rows(jobs.stream_ingest(spark, odd), odd, refresh.BRONZE_LOAD_SQL)
+
+
+def test_repeating_streams_take_in_files_that_land_later(spark, odd, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    files = {name: f"{name}_docs.parquet" for name in ("artist", "album", "track", "feature")}
+    for name in files.values():
+        os.symlink(f"{odd}/{name}", f"{landing}/{name}")
+    streams = jobs.keep_ingesting(spark, landing, f"{scratch}/root", every="1 second")
+    try:
+        for query in streams.values():
+            query.processAllAvailable()
+        shutil.copy(f"{odd}/track_docs.parquet", f"{landing}/track_docs-later.parquet")
+        streams["tracks"].processAllAvailable()
+    finally:
+        for query in streams.values():
+            query.stop()
+    rows = {c: n for c, n in oracle_rows(odd, refresh.BRONZE_LOAD_SQL)}
+    rows["tracks"] *= 2
+    assert {r.collection: r.rows for r in jobs.stream_ingest(spark, landing, f"{scratch}/root").collect()} == rows
