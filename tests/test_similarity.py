@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_same_rows
 
 from cadenza import jobs
+from cadenza.operators import knn
 from cadenza.operators.knn import block_knn, pair_distances, top_k_rows
 from cadenza.plans import similarity
 
@@ -45,6 +46,25 @@ def test_block_knn_equals_brute_force_across_many_blocks(spark):
     assert {(r.seed_id, r.rank, r.id) for r in got} == want
 
 
+def test_distances_are_computed_only_for_near_candidates(monkeypatch):
+    rng = np.random.default_rng(3)
+    vecs = rng.normal(size=(9000, 6))
+    vecs[5000:5100], vecs[100:110] = vecs[5000], 0.0  # copies, and vectors without a direction
+    norms, keys = np.sqrt((vecs * vecs).sum(axis=1)), np.arange(len(vecs))
+    dist = pair_distances(vecs[:200], norms[:200], vecs, norms)
+    dist[keys[:200], keys[:200]] = np.inf
+    computed, distances = [], knn._distances
+    monkeypatch.setattr(knn, "_distances", lambda *a: computed.append(len(a[0])) or distances(*a))
+    rows, cols, _ = knn.nearest_in_block(vecs[:200], norms[:200], keys[:200], vecs, norms, keys, 5)
+    assert cols.reshape(200, 5).tolist() == np.argsort(dist, axis=1, kind="stable")[:, :5].tolist()
+    assert rows.tolist() == np.repeat(keys[:200], 5).tolist()
+    assert sum(computed) < dist.size / 20
+
+
+def test_copies_of_vectors_grow_with_the_table():
+    assert all(knn._blocks(rows, knn._block_rows(rows)) <= 16 for rows in (10_000, 300_000, 3_000_000))
+
+
 def test_standardized_features_have_zero_mean_unit_spread(spark, odd):
     z = np.array([r.zvector for r in jobs.standardized_features(spark, odd).collect()])
     assert np.allclose(z.mean(axis=0), 0.0, atol=1e-9)
