@@ -61,6 +61,22 @@ def test_distances_are_computed_only_for_near_candidates(monkeypatch):
     assert sum(computed) < dist.size / 20
 
 
+@pytest.mark.parametrize("long_side", [1.0, 2e5])
+def test_nearly_parallel_vectors_keep_their_order(monkeypatch, long_side):
+    """Unscaled features are nearly parallel, as the duration outweighs all others."""
+    rng = np.random.default_rng(4)
+    vecs = np.column_stack([rng.uniform(0, 100, size=(6000, 3)), long_side * rng.uniform(0.5, 2, size=6000)])
+    norms, keys = np.sqrt((vecs * vecs).sum(axis=1)), np.arange(len(vecs))
+    dist = pair_distances(vecs[:100], norms[:100], vecs, norms)
+    dist[keys[:100], keys[:100]] = np.inf
+    computed, distances = [], knn._distances
+    monkeypatch.setattr(knn, "_distances", lambda *a: computed.append(len(a[0])) or distances(*a))
+    _, cols, found = knn.nearest_in_block(vecs[:100], norms[:100], keys[:100], vecs, norms, keys, 5)
+    assert np.array_equal(found.reshape(100, 5), np.sort(dist, axis=1)[:, :5])
+    assert np.array_equal(dist[np.repeat(keys[:100], 5), cols], found)
+    assert sum(computed) < dist.size / 20
+
+
 def test_copies_of_vectors_grow_with_the_table():
     assert all(knn._blocks(rows, knn._block_rows(rows)) <= 16 for rows in (10_000, 300_000, 3_000_000))
 
