@@ -77,6 +77,17 @@ def test_nearly_parallel_vectors_keep_their_order(monkeypatch, long_side):
     assert sum(computed) < dist.size / 20
 
 
+def test_seeds_without_a_direction_get_the_first_candidates():
+    """A track of average features has a zero vector, which is at distance 1 from every other."""
+    rng = np.random.default_rng(5)
+    vecs = rng.normal(size=(20_000, 4))
+    vecs[:300] = 0.0
+    norms, keys = np.sqrt((vecs * vecs).sum(axis=1)), np.arange(len(vecs))
+    rows, cols, found = knn.nearest_in_block(vecs[:300], norms[:300], keys[:300], vecs, norms, keys, 5)
+    assert cols.tolist() == [c for row in range(300) for c in [x for x in range(6) if x != row][:5]]
+    assert len(rows) == 1500 and (found == 1.0).all()
+
+
 def test_copies_of_vectors_grow_with_the_table():
     assert all(knn._blocks(rows, knn._block_rows(rows)) <= 16 for rows in (10_000, 300_000, 3_000_000))
 
