@@ -121,6 +121,17 @@ def test_a_stopped_crawl_goes_on_to_the_same_rows(spark, landed, scratch, monkey
     assert stored.count() == stored.select("_id").distinct().count() == 5
 
 
+def test_many_runs_are_written_together_with_a_cursor_line_each(spark, landed, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "MOST_COMMITS", 2)
+    appended, append = [], jobs.append_parquet
+    monkeypatch.setattr(jobs, "append_parquet", lambda *args: appended.append(args) or append(*args))
+    jobs.crawl_to_search(spark, landed, 1, f"{scratch}/root")
+    assert len(appended) == 2
+    assert sorted(r.next_pos for r in spark.read.parquet(f"{scratch}/root/ingest/cursor").collect()) == [1, 2, 3, 4, 5, 6]
+    stored = spark.read.parquet(f"{scratch}/root/raw/album_docs")
+    assert stored.count() == stored.select("_id").distinct().count() == 5
+
+
 def test_stored_responses_give_the_same_rows_in_runs_of_any_size(spark, odd):
     small, large = (rows_of(jobs.crawl_to_search(spark, odd, size)) for size in (5, 100))
     assert small == large and len(small) > 0
