@@ -127,12 +127,13 @@ def artist_influence(tracks: DataFrame, albums: DataFrame, folder: str, damping:
     ranks = stored("round-0", artists.withColumn("influence", F.lit(1.0 / max(n, 1))))
     for round_no in count(1):
         passed_to_all = ranks.filter("not hosts").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).first()[0]
-        passed = ranks.join(shares, ranks["artist_id"] == shares["host"]).groupBy(F.col("guest").alias("artist_id")).agg(
+        # Merged, not broadcast: a broadcast table passes through the driver, here twice a round.
+        passed = ranks.join(shares.hint("merge"), ranks["artist_id"] == shares["host"]).groupBy(F.col("guest").alias("artist_id")).agg(
             F.sum(F.col("influence") * F.col("share")).alias("passed")
         )
         base = (1 - damping + damping * passed_to_all) / max(n, 1)
         influence = F.lit(base) + damping * F.coalesce("passed", F.lit(0.0))
-        updated = ranks.withColumnRenamed("influence", "before").join(passed, "artist_id", "left").withColumn("influence", influence)
+        updated = ranks.withColumnRenamed("influence", "before").join(passed.hint("merge"), "artist_id", "left").withColumn("influence", influence)
         ranks = stored(f"round-{round_no}", updated.drop("passed"))
         change = ranks.agg(F.max(F.abs(F.col("influence") - F.col("before")) / F.col("influence"))).first()[0]
         ranks = ranks.drop("before")
