@@ -22,3 +22,14 @@ def test_influence_rounds_broadcast_nothing(spark, scratch, monkeypatch):
     found = {r.artist_id: r.influence for r in graph.artist_influence(tracks, albums, scratch).collect()}
     assert found["guest"] > found["host"] and abs(sum(found.values()) - 1) < 1e-9
     assert "SortMergeJoin" in plans["round-1"] and "BroadcastHashJoin" not in plans["round-1"]
+
+
+def test_index_cells_hold_as_many_vectors_in_tables_of_any_size(spark, monkeypatch):
+    cells, assign = [], knn._assign_cells
+    monkeypatch.setattr(knn, "_CELL_ROWS", 50)
+    monkeypatch.setattr(knn, "_assign_cells", lambda centroids, *rest: cells.append(len(centroids)) or assign(centroids, *rest))
+    vectors = np.random.default_rng(6).normal(size=(400, 3))
+    rows = [(f"t{i:03}", v.tolist(), float(np.linalg.norm(v))) for i, v in enumerate(vectors)]
+    df = spark.createDataFrame(rows, "id string, vector array<double>, norm double")
+    assert knn.ivf_knn(df.limit(100), 2, 3).count() == 200 and knn.ivf_knn(df, 2, 3).count() == 800
+    assert cells == [2, 8]
