@@ -30,12 +30,15 @@ def words_of(text: Column) -> Column:
     return F.array_sort(F.array_distinct(words))
 
 
+def _all_names() -> Column:
+    return F.concat_ws(" ", *_NAMES)
+
+
 def word_index(search: DataFrame) -> DataFrame:
-    """``(word, slot, words, track_id, names, track_popularity)`` for every word of every search row's names."""
+    """``(word, slot, track_id, names, track_popularity)`` for every word of every search row's names."""
     rows = search.select("track_id", *_NAMES, "track_popularity").distinct()
-    rows = rows.withColumn("words", words_of(F.concat_ws(" ", *_NAMES)))
     slot = F.pmod(F.xxhash64("track_id"), F.lit(SLOTS)).cast("int")
-    return rows.select(F.explode("words").alias("word"), slot.alias("slot"), "*")
+    return rows.select(F.explode(words_of(_all_names())).alias("word"), slot.alias("slot"), "*")
 
 
 def store_word_index(search: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -69,7 +72,7 @@ def keyword_search(index: DataFrame, counts: DataFrame, queries: DataFrame, k: i
         .filter(F.col("known") == F.size("asked"))
         .select("asked", F.col("rarest.word").alias("word"), F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))).alias("slot"))
     )
-    found = index.join(rarest, ["word", "slot"]).filter(F.size(F.array_except("asked", "words")) == 0)
+    found = index.join(rarest, ["word", "slot"]).filter(F.size(F.array_except("asked", words_of(_all_names()))) == 0)
     best = F.min(F.struct(*_nulls_last("track_popularity", -F.col("track_popularity")), *(c for n in _NAMES for c in _nulls_last(n)))).alias("best")
     tracks = found.groupBy("asked", "track_id").agg(best)
     order = Window.partitionBy("asked").orderBy("best.no_track_popularity", "best.track_popularity", "track_id")

@@ -24,6 +24,13 @@ def test_influence_rounds_broadcast_nothing(spark, scratch, monkeypatch):
     assert "SortMergeJoin" in plans["round-1"] and "BroadcastHashJoin" not in plans["round-1"]
 
 
+def test_word_index_does_not_repeat_all_words_for_each_word(spark):
+    search = spark.createDataFrame([("t1", "Blue Sky", "Ada", "Sky", 5)], "track_id string, track_name string, artist_name string, album_name string, track_popularity int")
+    index = keywords.word_index(search)
+    assert sorted(r.word for r in index.collect()) == ["ada", "blue", "sky"]
+    assert index.columns == ["word", "slot", "track_id", "track_name", "artist_name", "album_name", "track_popularity"]
+
+
 def test_index_cells_hold_as_many_vectors_in_tables_of_any_size(spark, monkeypatch):
     cells, assign = [], knn._assign_cells
     monkeypatch.setattr(knn, "_CELL_ROWS", 50)
