@@ -31,6 +31,20 @@ def test_word_index_does_not_repeat_all_words_for_each_word(spark):
     assert index.columns == ["word", "slot", "track_id", "track_name", "artist_name", "album_name", "track_popularity"]
 
 
+def test_search_rows_are_grouped_where_the_last_join_left_them(spark):
+    strings = {
+        "tracks": ["track_id", "track_name", "track_url", "track_popularity", "track_preview", "album_id", "artist_id"],
+        "albums": ["album_id", "album_name", "release_date"],
+        "artists": ["artist_id", "artist_name", "artist_popularity", "artist_image"],
+        "features": ["track_id", *layers.FEATURE_MEASURES],
+        "genres": ["artist_id", "genre"],
+    }
+    given = {name: spark.createDataFrame([tuple("x" for _ in columns)], columns).hint("merge") for name, columns in strings.items()}
+    rows = layers.search_rows(**given)
+    assert [(r.track_id, r.genres) for r in rows.collect()] == [("x", "x")]
+    assert not re.search(r"hashpartitioning\(track_id#\d+, track_name", plan_of(rows))
+
+
 def test_index_cells_hold_as_many_vectors_in_tables_of_any_size(spark, monkeypatch):
     cells, assign = [], knn._assign_cells
     monkeypatch.setattr(knn, "_CELL_ROWS", 50)
