@@ -92,6 +92,27 @@ def test_copies_of_vectors_grow_with_the_table():
     assert all(knn._blocks(rows, knn._block_rows(rows)) <= 16 for rows in (10_000, 300_000, 3_000_000))
 
 
+def test_seeds_of_a_whole_table_meet_few_candidate_blocks():
+    """Each candidate block finds k pairs for every seed, and these are merged by a shuffle."""
+    assert knn._block_counts(300_000, 300_000) == (16, 4)
+    assert knn._block_counts(1, 300_000) == (1, 16)
+
+
+def test_differences_below_single_precision_decide_the_order():
+    """Late candidates that are nearest by less than single precision can tell are found, in their order."""
+    rng = np.random.default_rng(6)
+    vecs = rng.normal(size=(20_000, 8))
+    for i in range(6):  # Close to the first vector, each a little nearer than the one before.
+        vecs[19_000 + i] = vecs[0]
+        vecs[19_000 + i, i] += 1e-4 * (7 - i)
+    norms, keys = np.sqrt((vecs * vecs).sum(axis=1)), np.arange(len(vecs))
+    dist = pair_distances(vecs[:50], norms[:50], vecs, norms)
+    dist[keys[:50], keys[:50]] = np.inf
+    _, cols, found = knn.nearest_in_block(vecs[:50], norms[:50], keys[:50], vecs, norms, keys, 5)
+    assert np.array_equal(cols.reshape(50, 5), np.argsort(dist, axis=1, kind="stable")[:, :5])
+    assert np.array_equal(found.reshape(50, 5), np.sort(dist, axis=1)[:, :5])
+
+
 def test_standardized_features_have_zero_mean_unit_spread(spark, odd):
     z = np.array([r.zvector for r in jobs.standardized_features(spark, odd).collect()])
     assert np.allclose(z.mean(axis=0), 0.0, atol=1e-9)
