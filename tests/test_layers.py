@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from glob import glob
+
+import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same_rows
 
 from cadenza import jobs
 from cadenza.plans import layers, refresh
+from cadenza.sources import sinks
 
 LAYER_CASES = [
     ("silver_artists", layers.SILVER_ARTISTS_SQL),
@@ -45,3 +49,11 @@ def test_search_table_schema(spark, odd):
     df = jobs.search_table(spark, odd)
     assert df.columns == list(layers.SEARCH_GROUP_COLUMNS) + ["genres"]
     assert dict(df.dtypes)["genres"] == "string"
+
+
+def test_stored_tables_are_compressed_well(spark, scratch):
+    """Ids are as long as they are under fast codecs, and every layer stores them again."""
+    sinks.overwrite_parquet(spark.range(10).selectExpr("sha2(string(id), 256) AS id"), f"{scratch}/t")
+    sinks.append_parquet(spark.range(10).selectExpr("sha2(string(id), 256) AS id"), f"{scratch}/t")
+    codecs = {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in glob(f"{scratch}/t/*.parquet") if pq.read_metadata(f).num_rows}
+    assert codecs == {"ZSTD"} and sinks.stored_rows(spark, f"{scratch}/t") == 20
