@@ -113,6 +113,18 @@ def test_differences_below_single_precision_decide_the_order():
     assert np.array_equal(found.reshape(50, 5), np.sort(dist, axis=1)[:, :5])
 
 
+def test_standardized_vectors_are_screened_in_single_precision(monkeypatch):
+    """Vectors in all directions need no more; nearly parallel ones do."""
+    rng = np.random.default_rng(7)
+    reaching = knn._reaching
+    for shift, kinds in ((0.0, {"float64", "float32"}), (1e5, {"float64"})):
+        vecs = rng.normal(size=(12_000, 13)) + shift
+        norms, keys, used = np.sqrt((vecs * vecs).sum(axis=1)), np.arange(len(vecs)), set()
+        monkeypatch.setattr(knn, "_reaching", lambda cosines, least: used.add(cosines.dtype.name) or reaching(cosines, least))
+        rows, _, _ = knn.nearest_in_block(vecs[:50], norms[:50], keys[:50], vecs, norms, keys, 5)
+        assert used == kinds and rows.tolist() == np.repeat(np.arange(50), 5).tolist()
+
+
 def test_standardized_features_have_zero_mean_unit_spread(spark, odd):
     z = np.array([r.zvector for r in jobs.standardized_features(spark, odd).collect()])
     assert np.allclose(z.mean(axis=0), 0.0, atol=1e-9)
