@@ -125,6 +125,28 @@ def test_standardized_vectors_are_screened_in_single_precision(monkeypatch):
         assert used == kinds and rows.tolist() == np.repeat(np.arange(50), 5).tolist()
 
 
+@pytest.mark.parametrize("long_side", [0.0, 5e3])
+def test_many_seeds_skip_candidates_that_are_too_far(monkeypatch, long_side):
+    """Most pairs are never compared, and the neighbours are those of brute force, also of nearly parallel vectors."""
+    rng = np.random.default_rng(8)
+    vecs = rng.normal(size=(12_000, 5))
+    vecs[:, 0] += long_side
+    vecs[3000:3100], vecs[9000:9020] = vecs[3000], 0.0  # copies, and vectors without a direction
+    norms, keys = np.sqrt((vecs * vecs).sum(axis=1)), np.arange(len(vecs))
+    compared, reaching = [], knn._reaching
+    monkeypatch.setattr(knn, "_reaching", lambda cosines, least: compared.append(cosines.size) or reaching(cosines, least))
+    monkeypatch.setattr(knn, "_HELD_PAIRS", 20_000)
+    seeds = np.r_[2900:6000, 8990:9030]
+    rows, cols, found = knn.nearest_in_block(vecs[seeds], norms[seeds], seeds, vecs, norms, keys, 5)
+    assert rows.tolist() == np.repeat(np.arange(len(seeds)), 5).tolist()
+    assert sum(compared) < len(seeds) * len(vecs) / 4
+    some = np.r_[0:len(seeds):16, 90:110, 3100:3140]
+    dist = pair_distances(vecs[seeds[some]], norms[seeds[some]], vecs, norms)
+    dist[np.arange(len(some)), seeds[some]] = np.inf
+    assert np.array_equal(cols.reshape(-1, 5)[some], np.argsort(dist, axis=1, kind="stable")[:, :5])
+    assert np.array_equal(found.reshape(-1, 5)[some], np.sort(dist, axis=1)[:, :5])
+
+
 def test_standardized_features_have_zero_mean_unit_spread(spark, odd):
     z = np.array([r.zvector for r in jobs.standardized_features(spark, odd).collect()])
     assert np.allclose(z.mean(axis=0), 0.0, atol=1e-9)
