@@ -147,6 +147,21 @@ def test_many_seeds_skip_candidates_that_are_too_far(monkeypatch, long_side):
     assert np.array_equal(found.reshape(-1, 5)[some], np.sort(dist, axis=1)[:, :5])
 
 
+def test_near_copies_are_compared_in_bounded_parts(monkeypatch):
+    """Vectors that differ too little for single precision fall into one cell, which may hold most of a block."""
+    rng = np.random.default_rng(9)
+    vecs = rng.normal(size=(12_000, 5))
+    vecs[:9000] = vecs[0] + 1e-4 * rng.normal(size=(9000, 5))
+    norms, keys = np.sqrt((vecs * vecs).sum(axis=1)), np.arange(len(vecs))
+    sizes, scores = [], knn._scores
+    monkeypatch.setattr(knn, "_scores", lambda points, seeds, out: sizes.append(len(points) * len(seeds)) or scores(points, seeds, out))
+    rows, cols, found = knn.nearest_in_block(vecs[:9000], norms[:9000], keys[:9000], vecs, norms, keys, 5)
+    assert max(sizes) <= 2 * knn._AROUND * knn._MANY_SEEDS and rows.tolist() == np.repeat(keys[:9000], 5).tolist()
+    dist = pair_distances(vecs[:200], norms[:200], vecs, norms)
+    dist[keys[:200], keys[:200]] = np.inf
+    assert np.array_equal(cols[:1000].reshape(200, 5), np.argsort(dist, axis=1, kind="stable")[:, :5])
+
+
 def test_standardized_features_have_zero_mean_unit_spread(spark, odd):
     z = np.array([r.zvector for r in jobs.standardized_features(spark, odd).collect()])
     assert np.allclose(z.mean(axis=0), 0.0, atol=1e-9)
